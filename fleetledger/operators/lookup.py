@@ -23,11 +23,15 @@ def unique_lookup(df: DataFrame, key: str | list[str], value: str, name: str) ->
             .agg(F.min(value).alias(value), (F.min(value) != F.max(value)).alias(f"{value}__conflict")))
 
 
-def checked(value: str, name: str, key: str | Column) -> Column:
-    """The looked-up ``value``, failing the job if its key has conflicting values."""
+def checked(value: str, name: str, key: str | Column, what: str | None = None) -> Column:
+    """The looked-up ``value``, failing the job if its key has conflicting values.
+
+    ``what`` names the looked-up column in the error when ``value`` is a
+    renamed copy of it.
+    """
     key_col = F.col(key) if isinstance(key, str) else key
     msg = F.concat(F.lit(f"lookup {name}: key "), key_col.cast("string"),
-                   F.lit(f" has more than one {value}"))
+                   F.lit(f" has more than one {what or value}"))
     return F.when(F.col(f"{value}__conflict"), F.raise_error(msg)).otherwise(F.col(value))
 
 

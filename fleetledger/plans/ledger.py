@@ -66,7 +66,7 @@ def backfill_wagon(lines: DataFrame, orders: DataFrame, cfg: ReportConfig = DEFA
     o = order_wagons(orders, cfg).withColumnRenamed("wagon_no", "_ow").withColumnRenamed(
         "wagon_no__conflict", "_ow__conflict")
     return (lines.join(o, "order_id", "left")
-            .withColumn("wagon_no", F.coalesce(F.col("wagon_no"), checked("_ow", "work_orders", "order_id")))
+            .withColumn("wagon_no", F.coalesce(F.col("wagon_no"), checked("_ow", "work_orders", "order_id", "wagon_no")))
             .drop("_ow", "_ow__conflict"))
 
 
@@ -84,11 +84,11 @@ def backfill_type(lines: DataFrame, master: DataFrame, types: DataFrame) -> Data
     """Type name and code are filled independently from the wagon's master type."""
     wt = wagon_types(master, types)
     return (lines.join(wt, "wagon_no", "left")
-            .withColumn("wagon_type", F.coalesce(F.col("wagon_type"), checked("_mt", "wagon_master", "wagon_no")))
+            .withColumn("wagon_type", F.coalesce(F.col("wagon_type"), checked("_mt", "wagon_master", "wagon_no", "wagon_type")))
             .withColumn("wagon_type_code",
                         F.coalesce(F.col("wagon_type_code"),
-                                   F.when(checked("_mt", "wagon_master", "wagon_no").isNotNull(),
-                                          checked("_mc", "type_lookup", "_mtk"))))
+                                   F.when(checked("_mt", "wagon_master", "wagon_no", "wagon_type").isNotNull(),
+                                          checked("_mc", "type_lookup", "_mtk", "wagon_type_code"))))
             .drop("_mt", "_mt__conflict", "_mc", "_mc__conflict", "_mtk"))
 
 
@@ -97,7 +97,7 @@ def backfill_contract(lines: DataFrame, master: DataFrame) -> DataFrame:
     mc = unique_lookup(master, "wagon_no", "contract_no", "wagon_master").select(
         "wagon_no", F.col("contract_no").alias("_mc"), F.col("contract_no__conflict").alias("_mc__conflict"))
     return (lines.join(mc, "wagon_no", "left")
-            .withColumn("contract_no", F.coalesce(F.col("contract_no"), checked("_mc", "wagon_master", "wagon_no"),
+            .withColumn("contract_no", F.coalesce(F.col("contract_no"), checked("_mc", "wagon_master", "wagon_no", "contract_no"),
                                                   F.lit(0).cast("long")))
             .drop("_mc", "_mc__conflict"))
 
@@ -188,7 +188,12 @@ def owner_as_of_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT)
 CURRENT_LINES_CTE = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY posted_at DESC, amount DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY posted_at DESC, amount DESC NULLS LAST,
+      fiscal_year DESC NULLS LAST, fiscal_period DESC NULLS LAST, doc_date DESC NULLS LAST,
+      order_id DESC NULLS LAST, wagon_no DESC NULLS LAST, wagon_type_code DESC NULLS LAST,
+      wagon_type DESC NULLS LAST, contract_no DESC NULLS LAST, account DESC NULLS LAST,
+      account_name DESC NULLS LAST, offset_account DESC NULLS LAST, cost_centre DESC NULLS LAST,
+      work_type DESC NULLS LAST, report_item DESC NULLS LAST, line_text DESC NULLS LAST) AS rn
     FROM ledger_lines) WHERE rn = 1
 )"""
 

@@ -240,3 +240,73 @@ def fleet_owner_snapshot_job(spark: SparkSession, root: str, on_date=None) -> Da
     t = TableSource(spark, root)
     wagons = t.wagon_master.select("wagon_no").unionByName(t.lease_act_wagons.select("wagon_no"))
     return fleet_owner_snapshot(wagons, lease_history(*t.lease_snapshot), on_date or dt.date(2022, 6, 30))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HISTORY_CTE = """
+hist AS (
+  SELECT a.act_id, a.wagon_no, a.contract_id, a.act_type, c.partner_id, c.begin_date, c.end_date, p.short_name
+  FROM (SELECT DISTINCT act_id, wagon_no, contract_id, act_type FROM lease_act_wagons) a
+  JOIN lease_contracts c ON c.contract_id = a.contract_id
+  JOIN partners p ON p.partner_id = c.partner_id
+),
+q AS (
+  SELECT *, coalesce(begin_date, DATE '1000-01-01') AS valid_from, coalesce(end_date, DATE '9999-12-31') AS valid_to
+  FROM hist WHERE act_type IS NULL OR act_type = 'K1'
+)"""
+
+LEASE_HISTORY_SQL = "WITH" + HISTORY_CTE + " SELECT * FROM hist"
+
+CONTRACT_OVERLAPS_SQL = "WITH" + HISTORY_CTE + """,
+qd AS (SELECT DISTINCT wagon_no, act_id, contract_id, partner_id, valid_from, valid_to FROM q WHERE valid_from <= valid_to)
+SELECT a.wagon_no, a.act_id AS act_id_a, a.contract_id AS contract_id_a, b.act_id AS act_id_b,
+  b.contract_id AS contract_id_b, greatest(a.valid_from, b.valid_from) AS overlap_start,
+  least(a.valid_to, b.valid_to) AS overlap_end
+FROM qd a JOIN qd b ON a.wagon_no = b.wagon_no
+WHERE (a.contract_id, a.act_id) < (b.contract_id, b.act_id) AND a.partner_id <> b.partner_id
+  AND a.valid_from <= b.valid_to AND b.valid_from <= a.valid_to"""
+
+FLEET_OWNER_SNAPSHOT_SQL = "WITH" + HISTORY_CTE + """,
+w AS (SELECT wagon_no FROM wagon_master UNION SELECT wagon_no FROM lease_act_wagons),
+best AS (
+  SELECT * FROM (
+    SELECT w.wagon_no, q.short_name, q.begin_date, q.end_date,
+      row_number() OVER (PARTITION BY w.wagon_no ORDER BY (q.begin_date IS NULL) DESC, q.begin_date DESC,
+                         q.contract_id DESC, q.act_id DESC) AS rn
+    FROM w JOIN q ON q.wagon_no = w.wagon_no
+    WHERE q.valid_from <= DATE '2022-06-30' AND DATE '2022-06-30' <= q.valid_to) WHERE rn = 1
+)
+SELECT w.wagon_no,
+  CASE WHEN w.wagon_no NOT IN (SELECT wagon_no FROM hist) THEN 'no_history'
+       WHEN b.wagon_no IS NULL THEN 'no_cover' ELSE 'covered' END AS status,
+  CASE WHEN w.wagon_no NOT IN (SELECT wagon_no FROM hist) THEN 'ПАО "ПГК"'
+       WHEN b.wagon_no IS NOT NULL THEN coalesce(b.short_name, 'ПАО "ПГК"') END AS owner,
+  CASE WHEN w.wagon_no NOT IN (SELECT wagon_no FROM hist) THEN 'ПАО "ПГК"'
+       WHEN b.wagon_no IS NOT NULL THEN
+         CASE WHEN coalesce(b.short_name, 'ПАО "ПГК"') = 'ПАО "ПГК"' THEN 'ПАО "ПГК"' ELSE 'Арендодатель' END
+  END AS ownership,
+  CASE WHEN w.wagon_no NOT IN (SELECT wagon_no FROM hist) THEN DATE '1000-01-01'
+       WHEN b.wagon_no IS NOT NULL THEN coalesce(b.begin_date, DATE '1000-01-01') END AS begin_date,
+  CASE WHEN w.wagon_no NOT IN (SELECT wagon_no FROM hist) THEN DATE '9999-12-31'
+       WHEN b.wagon_no IS NOT NULL THEN coalesce(b.end_date, DATE '9999-12-31') END AS end_date
+FROM w LEFT JOIN best b ON b.wagon_no = w.wagon_no"""
+
+OWNER_SPELLS_SQL = "WITH" + HISTORY_CTE + """,
+days AS (
+  SELECT q.*, d::DATE AS day FROM q,
+    generate_series(greatest(q.valid_from, DATE '2019-01-01')::TIMESTAMP,
+                    least(q.valid_to, DATE '2022-12-31')::TIMESTAMP, INTERVAL 1 DAY) g(d)
+  WHERE greatest(q.valid_from, DATE '2019-01-01') <= least(q.valid_to, DATE '2022-12-31')
+),
+best AS (
+  SELECT wagon_no, day, contract_id, coalesce(short_name, 'ПАО "ПГК"') AS owner FROM (
+    SELECT *, row_number() OVER (PARTITION BY wagon_no, day ORDER BY (begin_date IS NULL) DESC, begin_date DESC,
+                                 contract_id DESC, act_id DESC) AS rn FROM days) WHERE rn = 1
+),
+isl AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY wagon_no, owner, contract_id ORDER BY day) AS INTEGER) AS grp
+  FROM best
+)
+SELECT wagon_no, owner, contract_id, min(day) AS spell_start, max(day) AS spell_end
+FROM isl GROUP BY wagon_no, owner, contract_id, grp"""
