@@ -358,6 +358,22 @@ class PeriodReport:
     def watchlist_totals(self) -> DataFrame:
         return watchlist_totals(self.watchlist(), self.watchlist(self.cfg.focus_year))
 
+    def lessor_statement(self) -> DataFrame:
+        """Extended leases, wagons to withdraw and the lessor group total."""
+        from fleetledger import config as C
+
+        ct, wt = self.control_totals(), self.watchlist_totals()
+        parts = {"G": ct.where(F.col("scope") == "group"), "W": wt.where(F.col("scope") == "all")}
+        return statement(parts, [(1, C.LABEL_EXTENDED, "G-W"), (2, C.LABEL_WITHDRAWN, "W"),
+                                 (3, C.LABEL_TOTAL, "G")])
+
+    def lessor_year_statement(self) -> DataFrame:
+        """The group reconciliation split by the focus year, with the source populations."""
+        ct, wt = self.control_totals(), self.watchlist_totals()
+        parts = {"G": ct.where(F.col("scope") == "group"), "Y": ct.where(F.col("scope") == "focus_year"),
+                 "V": wt.where(F.col("scope") == "focus_year")}
+        return statement(parts, _year_rows(self.cfg))
+
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
@@ -440,12 +456,7 @@ def watchlist_totals_job(spark: SparkSession, root: str, cfg: ReportConfig = DEF
 
 def lessor_statement(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Extended leases, wagons to withdraw and the lessor group total."""
-    r = PeriodReport(spark, root, cfg)
-    ct, wt = r.control_totals(), r.watchlist_totals()
-    parts = {"G": ct.where(F.col("scope") == "group"), "W": wt.where(F.col("scope") == "all")}
-    from fleetledger import config as C
-
-    return statement(parts, [(1, C.LABEL_EXTENDED, "G-W"), (2, C.LABEL_WITHDRAWN, "W"), (3, C.LABEL_TOTAL, "G")])
+    return PeriodReport(spark, root, cfg).lessor_statement()
 
 
 def _year_rows(cfg: ReportConfig) -> list[tuple[int, str, str]]:
@@ -458,11 +469,7 @@ def _year_rows(cfg: ReportConfig) -> list[tuple[int, str, str]]:
 
 def lessor_year_statement(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The group reconciliation split by the focus year, with the source populations."""
-    r = PeriodReport(spark, root, cfg)
-    ct, wt = r.control_totals(), r.watchlist_totals()
-    parts = {"G": ct.where(F.col("scope") == "group"), "Y": ct.where(F.col("scope") == "focus_year"),
-             "V": wt.where(F.col("scope") == "focus_year")}
-    return statement(parts, _year_rows(cfg))
+    return PeriodReport(spark, root, cfg).lessor_year_statement()
 
 
 def lessor_year_statement_reconciled(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
