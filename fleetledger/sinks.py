@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_FILE = "_COMMITTED"
+APPLIED_FILE = "_APPLIED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,21 +84,31 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.key}/{name}"
 
+    def _commit_record(self, name: str) -> list[str] | None:
+        text = _read_text(self.spark, f"{self.path(name)}/{COMMIT_FILE}")
+        return text.split("\t") if text else None
+
     def committed(self, name: str) -> str | None:
         """The folder of the committed attempt of stage ``name``, if any."""
-        attempt = _read_text(self.spark, f"{self.path(name)}/{COMMIT_FILE}")
-        return f"{self.path(name)}/{attempt}" if attempt else None
+        rec = self._commit_record(name)
+        return f"{self.path(name)}/{rec[0]}" if rec else None
+
+    def note(self, name: str) -> str | None:
+        """The note committed with stage ``name``."""
+        rec = self._commit_record(name)
+        return rec[1] if rec and len(rec) > 1 else None
 
     def read(self, name: str) -> DataFrame | None:
         where = self.committed(name)
         return self.spark.read.parquet(where) if where else None
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new attempt of stage ``name`` and commit it, unless another
-        attempt committed first; returns the committed stage read back."""
+    def write(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
+        """Write ``df`` as a new attempt of stage ``name`` and commit it with a one-line
+        ``note``, unless another attempt committed first; returns the committed stage
+        read back."""
         attempt = f"attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{attempt}")
-        _publish_text(self.spark, f"{self.path(name)}/{COMMIT_FILE}", attempt)
+        _publish_text(self.spark, f"{self.path(name)}/{COMMIT_FILE}", f"{attempt}\t{note}")
         return self.read(name)
 
     def get_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -122,3 +133,106 @@ def overwrite_period(df: DataFrame, table: str, year: int, period: int,
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     """A table written by ``overwrite_period``, with its partition columns."""
     return spark.read.option("basePath", table).parquet(table)
+
+
+class KeyedTable:
+    """A Parquet table holding one row per key, partitioned by ``partition``.
+
+    ``replace`` swaps in new rows for a set of keys. Only the partitions that
+    hold those keys now, or will hold them, are rewritten; the key-and-partition
+    columns are all that is read from the rest of the table. The rewritten
+    partitions are first committed as a stage named by the caller's batch label,
+    then copied over the table one partition at a time, so a replay of the same
+    batch after a lost executor or a stop finishes the copy from the committed
+    stage instead of merging again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, partition: str, schema):
+        self.spark, self.path, self.key, self.partition, self.schema = spark, path.rstrip("/"), key, partition, schema
+        self.stages = StageStore(spark, f"{self.path}/_staging", "batches")
+
+    def exists(self) -> bool:
+        fs, p = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return False
+        return any(s.isDirectory() and s.getPath().getName().startswith(f"{self.partition}=")
+                   for s in fs.listStatus(p))
+
+    def read(self) -> DataFrame:
+        """The table, with columns in the declared order (empty before the first merge)."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def _touched(self, rows: DataFrame) -> list:
+        """Partitions that hold the keys of ``rows`` now or will hold them."""
+        k, part = self.key, self.partition
+        old = self.read().select(k, part).join(rows.select(k).distinct(), k, "left_semi")
+        return sorted(r[0] for r in old.select(part).union(rows.select(part)).distinct().collect())
+
+    def replace(self, rows: DataFrame, label: str, deleted: str | None = None) -> list:
+        """Make ``rows`` the rows of their keys; keys whose row has ``deleted`` true are
+        removed. Returns the partition values rewritten."""
+        from pyspark.sql import functions as F
+
+        self.finish_pending()
+        if self.stages.committed(label) is None:
+            touched = self._touched(rows)
+            kept = (self.read().where(F.col(self.partition).isin(touched))
+                    .join(rows.select(self.key).distinct(), self.key, "left_anti"))
+            live = rows if deleted is None else rows.where(~F.coalesce(F.col(deleted), F.lit(False)))
+            self._stage(label, kept.unionByName(live.select(*self.schema.fieldNames())), touched)
+        return self._apply(label)
+
+    def merge_latest(self, batch: DataFrame, label: str, order: Sequence[str]) -> list:
+        """Merge ``batch`` so every key keeps its row with the largest ``order`` tuple
+        (NULL lowest) among the table and the batch. Merging a batch again, or batches
+        in another order, leaves the same table."""
+        from pyspark.sql import functions as F
+
+        from fleetledger.operators.versions import latest_per_key
+
+        self.finish_pending()
+        if self.stages.committed(label) is None:
+            batch = batch.select(*self.schema.fieldNames())
+            touched = self._touched(batch)
+            keys = batch.select(self.key).distinct()
+            in_touched = self.read().where(F.col(self.partition).isin(touched))
+            winners = latest_per_key(in_touched.join(keys, self.key, "left_semi").unionByName(batch),
+                                     [self.key], order)
+            self._stage(label, in_touched.join(keys, self.key, "left_anti").unionByName(winners), touched)
+        return self._apply(label)
+
+    def _stage(self, label: str, merged: DataFrame, touched: list) -> None:
+        self.stages.write(label, merged, note=",".join(str(t) for t in touched))
+
+    def _apply(self, label: str) -> list:
+        """Copy the committed stage ``label`` over its partitions of the table, once."""
+        from pyspark.sql import functions as F
+
+        note = self.stages.note(label)
+        touched = [int(v) for v in note.split(",")] if note else []
+        applied = f"{self.stages.path(label)}/{APPLIED_FILE}"
+        if _read_text(self.spark, applied) is not None:
+            return touched
+        done = self.stages.read(label)
+        ptype = dict(done.dtypes)[self.partition]
+        for value in touched:
+            (done.where(F.col(self.partition) == F.lit(value).cast(ptype)).drop(self.partition)
+             .write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}"))
+        _publish_text(self.spark, applied, "applied")
+        return touched
+
+    def finish_pending(self) -> None:
+        """Apply any batch that was committed but not fully copied before a stop, so
+        that the next merge starts from a table with every earlier batch in it."""
+        fs, p = _fs(self.spark, f"{self.stages.root}/{self.stages.key}")
+        if not fs.exists(p):
+            return
+        for st in fs.listStatus(p):
+            label = st.getPath().getName()
+            base = f"{self.stages.path(label)}"
+            if (st.isDirectory() and _read_text(self.spark, f"{base}/{COMMIT_FILE}") is not None
+                    and _read_text(self.spark, f"{base}/{APPLIED_FILE}") is None):
+                self._apply(label)

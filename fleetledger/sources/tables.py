@@ -40,3 +40,22 @@ class TableSource:
     def lease_snapshot(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The three lease tables, read together as one snapshot."""
         return self.lease_act_wagons, self.lease_contracts, self.partners
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one landed table as a stream of its files, with its declared schema.
+
+    A table landed as a folder of files streams that folder; a table landed as
+    one file streams the landing folder filtered to that file name, so new
+    files under the same name pattern are picked up as they arrive.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
