@@ -43,22 +43,27 @@ LISTING_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in FIELD_NAMES])
 
 
-def _parse_pages(item_type: str, props: tuple[str, ...]):
+def _parse_pages(item_type: str, props: tuple[str, ...], carry: tuple[str, ...] = ()):
+    columns = LISTING_SCHEMA.fieldNames() + list(carry)
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for page_id, html in zip(b["page_id"].tolist(), b["html"].tolist()):
+            extra = [b[c].tolist() for c in carry]
+            for j, (page_id, html) in enumerate(zip(b["page_id"].tolist(), b["html"].tolist())):
                 for i, values in enumerate(microdata.extract_items(html, item_type, props), start=1):
-                    rows.append((page_id, i, *values))
-            yield pd.DataFrame(rows, columns=LISTING_SCHEMA.fieldNames())
+                    rows.append((page_id, i, *values, *[e[j] for e in extra]))
+            yield pd.DataFrame(rows, columns=columns)
     return parse
 
 
-def extract_cars(pages: DataFrame, item_type: str = CAR_TYPE) -> DataFrame:
+def extract_cars(pages: DataFrame, item_type: str = CAR_TYPE, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per car item of ``pages`` (``page_id``, ``html``): ``page_id``, ``item_no``
-    (1-based within the page) and the ten text fields, units stripped."""
+    (1-based within the page) and the ten text fields, units stripped, followed by
+    the page columns named in ``carry``."""
     props = tuple(p for _, p in CAR_FIELDS)
-    raw = pages.select("page_id", "html").mapInPandas(_parse_pages(item_type, props), LISTING_SCHEMA)
+    schema = T.StructType(LISTING_SCHEMA.fields + [pages.schema[c] for c in carry])
+    raw = pages.select("page_id", "html", *carry).mapInPandas(_parse_pages(item_type, props, tuple(carry)), schema)
     return raw.withColumns({c: strip_unit(F.col(c)) for c in UNIT_FIELDS})
 
 

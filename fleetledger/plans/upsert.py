@@ -34,11 +34,13 @@ def batch_bounds(batch: DataFrame, label: str) -> DataFrame:
                      ).select(F.lit(label).alias("batch"), "*")
 
 
-def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> None:
-    """Merge one landed batch into ``table`` and record its bounds under ``label``."""
-    table.merge_latest(batch, label, VERSION_ORDER)
+def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> list:
+    """Merge one landed batch into ``table`` and record its bounds under ``label``;
+    returns the partitions the merge rewrote."""
+    touched = table.merge_latest(batch, label, VERSION_ORDER)
     (batch_bounds(batch, label).withColumn("merged_at", F.current_timestamp())
      .write.mode("overwrite").parquet(f"{table.path}/{BATCH_LOG}/batch={label}"))
+    return touched
 
 
 def batch_log(spark: SparkSession, table: KeyedTable) -> DataFrame:

@@ -84,6 +84,13 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.key}/{name}"
 
+    def names(self) -> list[str]:
+        """Names of the stages started under this key, committed or not, sorted."""
+        fs, p = _fs(self.spark, f"{self.root}/{self.key}")
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
     def _commit_record(self, name: str) -> list[str] | None:
         text = _read_text(self.spark, f"{self.path(name)}/{COMMIT_FILE}")
         return text.split("\t") if text else None
@@ -227,12 +234,8 @@ class KeyedTable:
     def finish_pending(self) -> None:
         """Apply any batch that was committed but not fully copied before a stop, so
         that the next merge starts from a table with every earlier batch in it."""
-        fs, p = _fs(self.spark, f"{self.stages.root}/{self.stages.key}")
-        if not fs.exists(p):
-            return
-        for st in fs.listStatus(p):
-            label = st.getPath().getName()
-            base = f"{self.stages.path(label)}"
-            if (st.isDirectory() and _read_text(self.spark, f"{base}/{COMMIT_FILE}") is not None
+        for label in self.stages.names():
+            base = self.stages.path(label)
+            if (_read_text(self.spark, f"{base}/{COMMIT_FILE}") is not None
                     and _read_text(self.spark, f"{base}/{APPLIED_FILE}") is None):
                 self._apply(label)
