@@ -157,6 +157,7 @@ def _staged_report(spark: SparkSession, root: str, cfg: ReportConfig, stage_root
     report.enrichment = Enrichment(e.raw, e.scanned, e.repair, e.wagon_filled, e.type_filled, e.backfilled,
                                    e.history, e.probes, e.owners, e.owner_attached, enriched,
                                    leased_only(enriched, cfg))
+    report._classified_leased = None
     return report
 
 
@@ -206,6 +207,7 @@ def monthly_report_run(spark: SparkSession, root: str, cfg: ReportConfig = DEFAU
     for name, df in report_tables(report).items():
         overwrite_period(df.withColumn("period_name", label), f"{out}/{name}", y, m)
         written.append((name, f"{out}/{name}"))
+    report.release()
     rows = []
     for name, path in written:
         back = read_partitioned(spark, path).where((F.col("fiscal_year") == y) & (F.col("fiscal_period") == m))

@@ -7,6 +7,7 @@ come from their own global aggregates, so they exist on empty input.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -317,6 +318,7 @@ class PeriodReport:
         self.spark, self.root, self.cfg = spark, root, cfg
         self.tables = TableSource(spark, root)
         self.enrichment: Enrichment = enrich(self.tables, cfg, selection)
+        self._classified_leased: DataFrame | None = None
 
     @property
     def classified(self) -> DataFrame:
@@ -324,7 +326,23 @@ class PeriodReport:
 
     @property
     def classified_leased(self) -> DataFrame:
-        return classify(self.enrichment.leased, self.cfg)
+        """The leased lines with their class, computed once per report.
+
+        Every report table reads a different slice of these lines; without a
+        shared copy each slice would scan and enrich the ledger again. The copy
+        is kept in memory and spilled to disk, and a lost block is recomputed
+        from the plan.
+        """
+        if self._classified_leased is None:
+            self._classified_leased = (classify(self.enrichment.leased, self.cfg)
+                                       .persist(StorageLevel.MEMORY_AND_DISK))
+        return self._classified_leased
+
+    def release(self) -> None:
+        """Drop the shared copy of the classified lines once the report tables are written."""
+        if self._classified_leased is not None:
+            self._classified_leased.unpersist()
+            self._classified_leased = None
 
     @property
     def labelled(self) -> DataFrame:
