@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetledger.functions import microdata, strip_unit
+from fleetledger.operators.quantiles import join_on_keys, lower_median_of_counts, value_counts
 from fleetledger.sources import TableSource
 from fleetledger.sources.pages import pages_in_range
 
@@ -127,21 +128,19 @@ def price_stats(offers: DataFrame, keys: list[str]) -> DataFrame:
     """Count, min, max, lower median and mean of ``price_value`` per ``keys`` (NULL keys group).
 
     The median is exact: prices are first counted per (keys, price), which
-    bounds the data per group by its distinct prices, then a running count
-    over them finds the smallest price reaching half the offers.
+    bounds the data per group by its distinct prices, and a model's distinct
+    prices are then split into value buckets so that no group is sorted in
+    one task.
     """
-    counted = offers.groupBy(*keys, "price_value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*keys)
-    ranked = (counted
-              .withColumn("upto", F.sum("n").over(w.orderBy("price_value")
-                                                 .rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("offers", F.sum("n").over(w)))
-    return ranked.groupBy(*keys).agg(
-        F.max("offers").alias("offers"), F.min("price_value").alias("min_price"),
+    counted = value_counts(offers, keys, "price_value")
+    summary = counted.groupBy(*keys).agg(
+        F.sum("n").alias("offers"), F.min("price_value").alias("min_price"),
         F.max("price_value").alias("max_price"),
-        F.min(F.when(F.col("upto") * 2 >= F.col("offers"), F.col("price_value"))).alias("median_price"),
         (F.sum(F.col("price_value").cast("decimal(38,0)") * F.col("n")) / F.sum("n")).cast("double")
         .alias("mean_price"))
+    median = lower_median_of_counts(counted, keys, "price_value", name="median_price").drop("count")
+    return (join_on_keys(summary, median, keys)
+            .select(*keys, "offers", "min_price", "max_price", "median_price", "mean_price"))
 
 
 def listing_price_by_model(spark: SparkSession, root: str) -> DataFrame:
