@@ -147,6 +147,30 @@ def listing_price_by_model(spark: SparkSession, root: str) -> DataFrame:
     return price_stats(priced_offers(listing_dedup(spark, root)), ["brand", "name", "year"])
 
 
+def offer_mix(offers: DataFrame) -> DataFrame:
+    """Per ``brand``, ``fuel_type`` and ``transmission`` (NULLs group): ``offers``,
+    their ``share`` of the brand's offers, ``priced`` = offers with a digits-only
+    price and their ``mean_price`` (NULL when none is priced).
+
+    One aggregate, combined map-side; the brand total is a window over the
+    aggregated rows, so a brand costs one row per fuel and transmission pair.
+    """
+    value = F.when(F.col("price").rlike("^[0-9]+$"), F.col("price").try_cast("long"))
+    per_pair = offers.groupBy("brand", "fuel_type", "transmission").agg(
+        F.count(F.lit(1)).alias("offers"), F.count(value).alias("priced"),
+        F.sum(value.cast("decimal(38,0)")).alias("_price_sum"))
+    brand_total = F.sum("offers").over(Window.partitionBy("brand"))
+    return per_pair.select(
+        "brand", "fuel_type", "transmission", "offers",
+        (F.col("offers") / brand_total).alias("share"), "priced",
+        F.when(F.col("priced") > 0, (F.col("_price_sum") / F.col("priced")).cast("double")).alias("mean_price"))
+
+
+def listing_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Fuel and transmission mix of each brand's current offers."""
+    return offer_mix(listing_dedup(spark, root))
+
+
 def approx_price_quantiles(offers: DataFrame, key: str, quantiles=(0.1, 0.5, 0.9), accuracy: int = 10000) -> DataFrame:
     """Approximate price quantiles per ``key`` with a mergeable sketch (rank error
     at most n / ``accuracy``), combined map-side before the shuffle."""

@@ -175,3 +175,44 @@ def test_unmappable_characters_are_counted(spark, tmp_path):
     assert L.write_counting_lossy(df.select(*L.FIELD_NAMES), out) == 1
     text = b"".join(open(f, "rb").read() for f in sorted(glob.glob(f"{out}/part-*"))).decode("cp1251")
     assert "? check" in text
+
+
+def _mix_by_hand(offers):
+    groups, brands = {}, {}
+    for o in offers:
+        key = (o["brand"], o["fuel_type"], o["transmission"])
+        g = groups.setdefault(key, [0, []])
+        g[0] += 1
+        p = o["price"]
+        if p is not None and p.isascii() and p.isdigit():
+            g[1].append(int(p))
+        brands[o["brand"]] = brands.get(o["brand"], 0) + 1
+    return {k: (n, n / brands[k[0]], len(ps), sum(ps) / len(ps) if ps else None)
+            for k, (n, ps) in groups.items()}
+
+
+def _assert_mix(got_rows, expected):
+    got = {(r.brand, r.fuel_type, r.transmission): r for r in got_rows}
+    assert set(got) == set(expected)
+    for k, (n, share, priced, mean) in expected.items():
+        g = got[k]
+        assert (g.offers, g.priced) == (n, priced), k
+        assert math.isclose(g.share, share), k
+        assert (g.mean_price is None) if mean is None else math.isclose(g.mean_price, mean), k
+
+
+def test_offer_mix_on_odd_rows(spark):
+    cols = ["brand", "fuel_type", "transmission", "price"]
+    # Made-up offers: NULL keys, a price with text, a price in non-ASCII digits, a pair with no priced offer.
+    rows = [("Nissan", "Бензин", "механическая", "350000"), ("Nissan", "Бензин", "механическая", "410000"),
+            ("Nissan", "Бензин", "автоматическая", "договорная"), ("Nissan", None, "механическая", "300000"),
+            (None, "Дизель", None, "500000"), (None, "Дизель", None, None),
+            ("Lada", "Бензин", "механическая", "١٢٣"), ("Lada", "Бензин", "механическая", "120000")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    _assert_mix(L.offer_mix(df).collect(), _mix_by_hand([dict(zip(cols, r)) for r in rows]))
+
+
+def test_listing_mix_matches_plain_python(spark):
+    root = data_root("sf0.001")
+    offers = [r.asDict() for r in L.listing_dedup(spark, root).collect()]
+    _assert_mix(L.listing_mix(spark, root).collect(), _mix_by_hand(offers))
