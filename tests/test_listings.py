@@ -212,7 +212,8 @@ def test_offer_mix_on_odd_rows(spark):
     _assert_mix(L.offer_mix(df).collect(), _mix_by_hand([dict(zip(cols, r)) for r in rows]))
 
 
-def test_listing_mix_matches_plain_python(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_listing_mix_matches_plain_python(spark, scale):
+    root = data_root(scale)
     offers = [r.asDict() for r in L.listing_dedup(spark, root).collect()]
     _assert_mix(L.listing_mix(spark, root).collect(), _mix_by_hand(offers))
