@@ -22,22 +22,18 @@ from __future__ import annotations
 import hashlib
 import json
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.chunks import ChunkCache, slices
+from fleetledger.llm.chunks import ChunkCache
 from fleetledger.llm.library_tokens import byte_letters
-from fleetledger.llm.tables import read, tokenizer_file
+from fleetledger.llm.tables import map_column, read, tokenizer_file
 
 #: How byte-level tokenizers split a text before merging.
 PRE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 4_000_000
 
 
 class Automaton:
@@ -183,7 +179,7 @@ def encode(docs: DataFrame, source: str, text: str = "text", out: str = "ids") -
     empty and gets no ids; a column already named ``out`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(source)
-    return _mapped(docs, text, out, "binary", lambda: codec(shared.value).cache.ids)
+    return map_column(docs, text, out, "binary", lambda: codec(shared.value).cache.ids)
 
 
 def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -192,25 +188,7 @@ def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded"
     Null ids give the empty text; a column already named ``out`` is replaced.
     """
     shared = coded.sparkSession.sparkContext.broadcast(source)
-    return _mapped(coded, ids, out, "string", lambda: lambda rows: [codec(shared.value).decode(x or b"") for x in rows])
-
-
-def _mapped(df: DataFrame, column: str, out: str, kind: str, make) -> DataFrame:
-    df = df.select(*[c for c in df.columns if c != out])
-    at = df.columns.index(column)
-    schema = df.limit(0).withColumn(out, F.lit(None).cast(kind)).schema
-    arrow = pa.binary() if kind == "binary" else pa.string()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = make()
-        for b in batches:
-            sizes = pc.binary_length(b.column(at)).fill_null(0).to_pylist()
-            for i, j in slices(sizes, SLICE_CHARS):
-                part = b.slice(i, j - i)
-                values = pa.array(convert(part.column(at).to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, out])
-
-    return df.mapInArrow(run, schema)
+    return map_column(coded, ids, out, "string", lambda: lambda rows: [codec(shared.value).decode(x or b"") for x in rows])
 
 
 def encoded_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.llm.chunks import slices
 from fleetledger.session import work_dir
 
 #: White space of the text rules: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -43,3 +47,30 @@ BROADCAST_ROWS = 500_000
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored, narrow table for broadcast if it is counted to be small; else Spark joins by shuffle."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+#: Bytes of a column that a Python function gets at once, give or take one value.
+SLICE_BYTES = 4_000_000
+
+
+def map_column(df: DataFrame, column: str, out: str, kind: str, make: Callable[[], Callable[[list], list]]) -> DataFrame:
+    """Add ``out`` (of Spark type ``kind``), made from a string or binary ``column`` by a function of lists.
+
+    ``make`` runs once for each task and gives that function. All other columns pass
+    through; one already named ``out`` is replaced.
+    """
+    df = df.select(*[c for c in df.columns if c != out])
+    at = df.columns.index(column)
+    schema = df.limit(0).withColumn(out, F.lit(None).cast(kind)).schema
+    arrow = {"binary": pa.binary(), "string": pa.string(), "double": pa.float64()}[kind]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = make()
+        for b in batches:
+            sizes = pc.fill_null(pc.binary_length(b.column(at)), 0).to_pylist()
+            for i, j in slices(sizes, SLICE_BYTES):
+                part = b.slice(i, j - i)
+                values = pa.array(convert(part.column(at).to_pylist()), arrow)
+                yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, out])
+
+    return df.mapInArrow(run, schema)
