@@ -24,17 +24,21 @@ import json
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.chunks import ChunkCache
+from fleetledger.llm.chunks import ChunkCache, plain_word
 from fleetledger.llm.library_tokens import byte_letters
 from fleetledger.llm.tables import map_column, read, tokenizer_file
 
 #: How byte-level tokenizers split a text before merging.
 PRE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: What a worker remembers: words, and how words end that have few bytes left.
+WORD_ENTRIES, ENDINGS, ENDING_BYTES = 200_000, 300_000, 10
+
 
 class Automaton:
     """A byte-level BPE vocabulary compiled from its tokenizer file (JSON text)."""
@@ -53,6 +57,8 @@ class Automaton:
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self._gadget(k, vocab[a], vocab[b], vocab[a + b])
         self._allowed: dict[int, bool] = {}
+        self._endings: dict[tuple[int, bytes], bytes] = {}
+        self.packed = [array("I", [t]).tobytes() for t in range(size)]
         self._spell()
 
     def _gadget(self, k: int, u: int, v: int, uv: int) -> None:
@@ -97,16 +103,22 @@ class Automaton:
             self._allowed[key] = state == 0
         return state == 0
 
-    def encode_word(self, word: bytes) -> list[int]:
+    def encode_word(self, word: bytes) -> bytes:
         """The ids of one pre-split word: the accepted path whose labels spell it.
 
         The longest label that fits is tried first. A position is given up once
         for all when the word cannot be finished from there, since only one
-        accepted path leads to it.
+        accepted path leads to it. How short endings are finished is remembered.
         """
-        arcs, longest, sizes, shorter, target = self._arcs, self._longest, self.sizes, self.shorter, self.target
-        at, state, n, ids, dead = 0, 0, len(word), [], set()
+        arcs, longest, sizes, shorter, target, endings = self._arcs, self._longest, self.sizes, self.shorter, self.target, self._endings
+        allowed, packed = self._allowed, self.packed
+        at, state, n, ids, dead, tail = 0, 0, len(word), [], set(), b""
         while at < n:
+            if n - at <= ENDING_BYTES:
+                tail = endings.get((state, word[at:]))
+                if tail is not None:
+                    break
+                tail = b""
             node = 0
             for b in word[at:]:
                 nxt = arcs.get(node << 8 | b)
@@ -114,7 +126,7 @@ class Automaton:
                     break
                 node = nxt
             t = longest[node]
-            while t < 0 or at + sizes[t] in dead or not self.follows(state, t):
+            while t < 0 or at + sizes[t] in dead or not (allowed.get(state << 20 | t) or self.follows(state, t)):
                 if t >= 0:
                     t = shorter[t]
                     continue
@@ -126,7 +138,13 @@ class Automaton:
             ids.append(t)
             at += sizes[t]
             state = target[t]
-        return ids
+        while ids:
+            t = ids.pop()
+            at -= sizes[t]
+            tail = packed[t] + tail
+            if n - at <= ENDING_BYTES and len(endings) < ENDINGS:
+                endings[target[ids[-1]] if ids else 0, word[at:]] = tail
+        return tail
 
 
 class Codec:
@@ -144,19 +162,25 @@ class Codec:
 
     def encode_chunk(self, chunk: str) -> bytes:
         a, words, out = self.automaton, self._words, []
+        plain = plain_word(chunk)
+        if plain:
+            blank, word, end = plain
+            parts = [blank + word] if blank == " " else [blank, word] if blank else [word]
+            return b"".join([words.get(w) or self._encode_word(w) for w in (*parts, end) if w])
         for k, part in enumerate(self._special.split(chunk)):
             if k % 2:
                 out.append(array("I", [a.special[part]]).tobytes())
                 continue
             for w in self._split.findall(part):
-                ids = words.get(w)
-                if ids is None:
-                    ids = array("I", a.encode_word(w.encode())).tobytes()
-                    if len(words) < 200_000 and len(w) < 40:
-                        words[w] = ids
-                out.append(ids)
+                out.append(words.get(w) or self._encode_word(w))
         return b"".join(out)
 
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.automaton.encode_word(word.encode())
+        if len(self._words) < WORD_ENTRIES and len(word) < 40:
+            self._words[word] = ids
+        return ids
+
     def decode(self, ids: bytes) -> str:
         label = self._labels
         return b"".join([label[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
@@ -172,14 +196,21 @@ def codec(source: str) -> Codec:
     return _LOADED[key]
 
 
-def encode(docs: DataFrame, source: str, text: str = "text", out: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, source: str, text: str = "text", out: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add ``out``: the ids of each whole text, packed as little-endian uint32.
 
     ``source`` is the JSON text of a byte-level tokenizer file. A null text is
-    empty and gets no ids; a column already named ``out`` is replaced.
+    empty and gets no ids. With ``decoded``, a column of that name holds what the ids
+    decode to. Existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(source)
-    return map_column(docs, text, out, "binary", lambda: codec(shared.value).cache.ids)
+
+    def run(texts: pa.Array) -> tuple:
+        c = codec(shared.value)
+        ids = c.cache.ids(texts)
+        return (ids, map(c.decode, ids)) if decoded else (ids,)
+
+    return map_column(docs, text, {out: "binary"} | ({decoded: "string"} if decoded else {}), lambda: run)
 
 
 def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -188,14 +219,14 @@ def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded"
     Null ids give the empty text; a column already named ``out`` is replaced.
     """
     shared = coded.sparkSession.sparkContext.broadcast(source)
-    return map_column(coded, ids, out, "string", lambda: lambda rows: [codec(shared.value).decode(x or b"") for x in rows])
+    return map_column(coded, ids, {out: "string"}, lambda: lambda rows: (
+        [codec(shared.value).decode(x or b"") for x in rows.to_pylist()],))
 
 
 def encoded_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document; report token counts and digests of the ids and of the decoded text."""
     source = tokenizer_file("byte_bpe_50k.json", tokenizers)
-    coded = encode(read(spark, root, "documents").select("doc_id", "text"), source).drop("text")
-    return decode(coded, source).select(
+    return encode(read(spark, root, "documents").select("doc_id", "text"), source, decoded="decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

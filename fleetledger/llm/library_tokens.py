@@ -7,8 +7,11 @@ import json
 import os
 from array import array
 
-from fleetledger.llm.chunks import ChunkCache
+import pyarrow as pa
 
+from fleetledger.llm.chunks import ChunkCache, plain_word
+
+WORD_ENTRIES = 200_000
 _LOADED: dict[bytes, ChunkCache] = {}
 
 
@@ -44,8 +47,8 @@ class WholeTexts:
     def __init__(self, encode):
         self.encode = encode
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        return self.encode([t or "" for t in texts])
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        return self.encode([t or "" for t in texts.to_pylist()])
 
 
 def encoder(source: str) -> ChunkCache | WholeTexts:
@@ -73,19 +76,25 @@ def encoder(source: str) -> ChunkCache | WholeTexts:
             out += [pack(e.ids) for e in t.encode_batch_fast(texts[i:i + 500], add_special_tokens=False)]
         return out
 
-    ends = {"": b"", **{c: pack(t.encode(c, add_special_tokens=False).ids) for c in ".,"}}
+    edges = {"": b"", " ": b"", **{c: pack(t.encode(c, add_special_tokens=False).ids) for c in ".,\n"}}
+    words: dict[str, bytes] = {}
 
     def chunks(texts: list[str]) -> list[bytes]:
-        """Words of Latin letters, with a full stop or comma at most, go straight to the BPE model."""
+        """Plain words go straight to the BPE model."""
         out, other = [b""] * len(texts), []
         for k, c in enumerate(texts):
-            blank, word = (" ", c[1:]) if c[:1] == " " else ("", c)
-            end = word[-1:] if word[-1:] in (".", ",") else ""
-            word = word[:-1] if end else word
-            if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
-                out[k] = pack([x.id for x in model.tokenize(plain(blank, word))]) + ends[end]
-            else:
+            parts = plain_word(c)
+            if parts is None:
                 other.append(k)
+                continue
+            blank, word, end = parts
+            spelled = plain(blank if blank == " " else "", word)
+            ids = words.get(spelled)
+            if ids is None:
+                ids = pack([x.id for x in model.tokenize(spelled)])
+                if len(words) < WORD_ENTRIES:
+                    words[spelled] = ids
+            out[k] = edges[blank] + ids + edges[end]
         for k, ids in zip(other, whole([texts[k] for k in other])):
             out[k] = ids
         return out

@@ -30,7 +30,7 @@ from fleetledger.llm.tables import read, tokenizer_file
 
 WINDOW = 4096
 POOL_TOKENS = 1_000_000
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 6_000_000
 SCHEMA = ("sequence_id bigint, length int, ids binary, "
           "pieces array<struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>>")
 _PIECE = pa.struct([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "offset")])
@@ -144,7 +144,7 @@ def pack(docs: DataFrame, source: str, end_id: int, window: int = WINDOW) -> Dat
         for b in batches:
             names, sizes = b.column(0).to_pylist(), pc.binary_length(b.column(1)).fill_null(0).to_pylist()
             for i, j in slices(sizes, SLICE_CHARS):
-                coded = encode(b.column(1).slice(i, j - i).to_pylist())
+                coded = encode(b.column(1).slice(i, j - i))
                 if full := [w for d, ids in zip(names[i:j], coded) for w in packer.add(d, ids + end)]:
                     yield table(full)
         if rest := list(packer.finish()):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +84,10 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     rows = docs.select("doc_id", "text").join(small_side(stored(marks, "labels")), "doc_id").select("text", "bad")
     rows = stored(rows, "labelled")
 
-    def features(texts: list) -> list[str]:
-        return [" \n".join([*w, *m]) for w, m in map(traits, texts)]
+    def features(texts: pa.Array) -> tuple[list[str]]:
+        return ([" \n".join([*w, *m]) for w, m in map(traits, texts.to_pylist())],)
 
-    seen = map_column(rows, "text", "found", "string", lambda: features).select("bad", F.explode(F.split("found", " \n")).alias("feature"))
+    seen = map_column(rows, "text", {"found": "string"}, lambda: features).select("bad", F.explode(F.split("found", " \n")).alias("feature"))
     totals = {r["bad"]: r["n"] for r in rows.groupBy("bad").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return TextModel()
@@ -97,10 +98,10 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     names = [r["feature"] for r in telling.orderBy(F.desc("gain"), "feature").limit(MODEL_FEATURES).collect()]
     chosen, place = TextModel(0.0, dict.fromkeys(names, 0.0)), {n: i + 1 for i, n in enumerate(names)}
 
-    def present(texts: list) -> list[str]:
-        return [",".join(str(place[f]) for f in chosen.features(t)) for t in texts]
+    def present(texts: pa.Array) -> tuple[list[str]]:
+        return ([",".join(str(place[f]) for f in chosen.features(t)) for t in texts.to_pylist()],)
 
-    sparse = map_column(rows, "text", "found", "string", lambda: present).select("bad", "found").collect()
+    sparse = map_column(rows, "text", {"found": "string"}, lambda: present).select("bad", "found").collect()
     x = np.zeros((len(sparse), len(names) + 1), dtype=np.float32)
     x[:, 0] = 1
     for i, r in enumerate(sparse):
@@ -148,7 +149,7 @@ def judged(docs: DataFrame, model: TextModel, site: str = "source", section: str
     """
     docs = docs.select(*[c for c in docs.columns if c not in ("evidence", "p_bad", "kept")])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_column(docs, "text", "evidence", "double", lambda: shared.value.probabilities)
+    scored = map_column(docs, "text", {"evidence": "double"}, lambda: lambda t: (shared.value.probabilities(t.to_pylist()),))
     light = stored(scored.select(F.col(site).alias("site"), F.col(section).alias("section"), "evidence"), "evidence")
     rates = site_rates(light, "site", "section")
     odds = lambda p: F.log(p / (1 - p))

@@ -50,19 +50,20 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 #: Bytes of a column that a Python function gets at once, give or take one value.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 6_000_000
 
 
-def map_column(df: DataFrame, column: str, out: str, kind: str, make: Callable[[], Callable[[list], list]]) -> DataFrame:
-    """Add ``out`` (of Spark type ``kind``), made from a string or binary ``column`` by a function of lists.
+def map_column(df: DataFrame, column: str, out: dict[str, str], make: Callable[[], Callable[[pa.Array], tuple]]) -> DataFrame:
+    """Add the columns ``out`` (names and Spark types), made from a string or binary ``column``.
 
-    ``make`` runs once for each task and gives that function. All other columns pass
-    through; one already named ``out`` is replaced.
+    ``make`` runs once for each task and gives a function from a slice of that column to
+    one list for each new column. All other columns pass through; those already named
+    like a new one are replaced.
     """
-    df = df.select(*[c for c in df.columns if c != out])
+    df = df.select(*[c for c in df.columns if c not in out])
     at = df.columns.index(column)
-    schema = df.limit(0).withColumn(out, F.lit(None).cast(kind)).schema
-    arrow = {"binary": pa.binary(), "string": pa.string(), "double": pa.float64()}[kind]
+    schema = df.limit(0).withColumns({c: F.lit(None).cast(kind) for c, kind in out.items()}).schema
+    kinds = [{"binary": pa.binary(), "string": pa.string(), "double": pa.float64()}[kind] for kind in out.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = make()
@@ -70,7 +71,7 @@ def map_column(df: DataFrame, column: str, out: str, kind: str, make: Callable[[
             sizes = pc.fill_null(pc.binary_length(b.column(at)), 0).to_pylist()
             for i, j in slices(sizes, SLICE_BYTES):
                 part = b.slice(i, j - i)
-                values = pa.array(convert(part.column(at).to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, out])
+                new = [pa.array(v, kind) for v, kind in zip(convert(part.column(at)), kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, *out])
 
     return df.mapInArrow(run, schema)

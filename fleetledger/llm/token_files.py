@@ -25,9 +25,9 @@ from fleetledger.llm.tables import read, tokenizer_file
 from fleetledger.session import work_dir
 
 STRIPE_BYTES = 64 << 20
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 6_000_000
 #: File columns: ``part`` numbers the files' writers in id order, ``part_start`` counts the ids before a document there.
-FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, ids array<int>"
+FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, source: str, end_id: int) -> None:
@@ -45,13 +45,13 @@ def write_token_files(docs: DataFrame, path: str, source: str, end_id: int) -> N
         for b in batches:
             sizes = pc.binary_length(b.column(1)).fill_null(0).to_pylist()
             for i, j in slices(sizes, SLICE_CHARS):
-                ids = encode(b.column(1).slice(i, j - i).to_pylist())
+                ids = encode(b.column(1).slice(i, j - i))
                 stops = np.cumsum([0, *(len(x) // 4 + 1 for x in ids)])
                 values = np.frombuffer(end.join([*ids, b""]), dtype="<i4")
                 yield pa.RecordBatch.from_arrays([
-                    b.column(0).slice(i, j - i), pa.array(np.full(j - i, part, dtype=np.int32)), pa.array(start + stops[:-1]),
+                    b.column(0).slice(i, j - i), pa.array(np.full(j - i, part, dtype=np.int32)), pa.array(start + stops[:-1]), pa.array(np.diff(stops)),
                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(values))],
-                    names=["doc_id", "part", "part_start", "ids"])
+                    names=["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start += int(stops[-1])
 
     (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -69,7 +69,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     """
     rows = spark.read.schema(FILE_SCHEMA).orc(path)
     # One row for each writer, so this table is as small as the list of files.
-    parts = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("total"))
+    parts = rows.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     if doc_ids is not None:
