@@ -75,7 +75,7 @@ class ChunkCache:
         # The first chunk of a text has no white space before it, so it has an entry of its own.
         heads = [x or "" for x in parts.flatten().take(pa.array(ends[:-1])).to_pylist()]
         words = coded.dictionary  # without blanks, so one string carries them over at once
-        whole = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", pa.large_string()))[0].as_py()
         table = self._coded(whole.split(" ") if len(words) else [])
         which[ends[:-1]] = len(table) + np.arange(len(heads))
         table += self.encode(heads)
