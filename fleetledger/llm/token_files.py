@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.chunks import slices
 from fleetledger.llm.library_tokens import encoder
-from fleetledger.llm.tables import read, tokenizer_file
+from fleetledger.llm.tables import read, small_side, tokenizer_file
 from fleetledger.session import work_dir
 
 STRIPE_BYTES = 64 << 20
@@ -74,7 +74,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     if doc_ids is not None:
         rows = rows.where(F.col("doc_id").isin(doc_ids))
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "ids")
+    return rows.join(small_side(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "ids")
 
 
 def checksums(rows: DataFrame) -> DataFrame:
