@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 400_000
 LONGEST_KEPT = 64
 
 #: Runs of blanks and line feeds, one of them at the end, or any other white space.

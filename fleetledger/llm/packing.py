@@ -30,7 +30,7 @@ from fleetledger.llm.tables import read, tokenizer_file
 
 WINDOW = 4096
 POOL_TOKENS = 1_000_000
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 2_500_000
 SCHEMA = ("sequence_id bigint, length int, ids binary, "
           "pieces array<struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>>")
 _PIECE = pa.struct([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "offset")])

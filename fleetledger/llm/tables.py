@@ -50,7 +50,7 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 #: Bytes of a column that a Python function gets at once, give or take one value.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_500_000
 
 
 def map_column(df: DataFrame, column: str, out: dict[str, str], make: Callable[[], Callable[[pa.Array], tuple]]) -> DataFrame:

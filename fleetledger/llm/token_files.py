@@ -25,7 +25,7 @@ from fleetledger.llm.tables import read, small_side, tokenizer_file
 from fleetledger.session import work_dir
 
 STRIPE_BYTES = 64 << 20
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_500_000
 #: File columns: ``part`` numbers the files' writers in id order, ``part_start`` counts the ids before a document there.
 FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
