@@ -168,11 +168,11 @@ def _place(no: int, kind: str) -> Callable[[Column], Column]:
     return lambda s: F.struct(s["start"].alias("start"), F.lit(no).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
-def personal_spans(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
-    """Add ``spans``: an array of (start, kind_no, end, kind), sorted, for each whole text.
+def personal_spans(docs: DataFrame, scorer: SpanScorer, out: str = "spans") -> DataFrame:
+    """Add ``out``: an array of (start, kind_no, end, kind), sorted, for each whole text.
 
     Checked kinds are complete; selected proposals may overlap them. A null or empty
-    text has no spans. An existing column ``spans`` is replaced.
+    text has no spans. An existing column ``out`` is replaced.
     """
     chosen = []
     for no, kind in enumerate(KINDS):
@@ -180,8 +180,8 @@ def personal_spans(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
         if kind in PROPOSALS:
             found = F.filter(found, scorer.selects)
         chosen.append(F.coalesce(F.transform(found, _place(no, kind)), F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string>>")))
-    found = proposals(docs.drop("spans"))
-    return found.withColumn("spans", F.sort_array(F.concat(*chosen))).drop(*[f"_{k}" for k in KINDS])
+    found = proposals(docs.drop(out))
+    return found.withColumn(out, F.sort_array(F.concat(*chosen))).drop(*[f"_{k}" for k in KINDS])
 
 
 def redacted(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
@@ -198,8 +198,7 @@ def redacted(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
 
     rest = lambda acc: F.concat(acc["out"], F.substr(F.col("text"), acc["at"] + 1, F.length("text")))
     clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", zero, step, rest)).otherwise(F.col("text"))
-    found = personal_spans(docs.select("*", F.lit(None).alias("spans")) if "spans" not in docs.columns else docs, scorer)
-    return found.withColumnRenamed("spans", "_spans").withColumn("text", clean).select(*docs.columns)
+    return personal_spans(docs, scorer, out="_spans").withColumn("text", clean).select(*docs.columns)
 
 
 def private_spans(spark: SparkSession, root: str) -> DataFrame:

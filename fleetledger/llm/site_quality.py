@@ -24,7 +24,7 @@ SAMPLE_DOCUMENTS = 20_000
 #: Words and traits that the model may use.
 MODEL_FEATURES = 400
 LEAST_DOCUMENTS = 8
-PENALTY = 1.0
+PENALTY = 0.3
 SURE = 1e-4
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -37,7 +37,7 @@ def traits(text: str | None) -> tuple[set[str], list[str]]:
     words = _WORD.findall((text or "").lower())
     distinct, size = set(words), max(len(raw), 1)
     share = lambda chars: len(raw) - len(raw.translate(None, chars))
-    step = lambda x: min(int(20 * x), 10)
+    step = lambda x: int(1000 * x).bit_length()
     return distinct, [f"#symbols {step(share(_SYMBOLS) / size)}", f"#capitals {step(share(_CAPITALS) / size)}",
                       f"#distinct {int(10 * len(distinct) / max(len(words), 1))} of {min(len(words).bit_length(), 12)}",
                       f"#words {min(len(words).bit_length(), 8)}"]
@@ -94,7 +94,8 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     good, bad = totals[0], totals[1]
     counts = seen.groupBy("feature").agg(F.sum("bad").alias("b"), F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
     expected = F.col("n") * bad / (good + bad)
-    telling = counts.withColumn("gain", (F.col("b") - expected) ** 2 / expected / (1 - F.col("n") / (good + bad + 1)))
+    # Words count against a text, never for it; how it is built may do both.
+    telling = counts.where((F.col("b") > expected) | F.col("feature").startswith("#")).withColumn("gain", (F.col("b") - expected) ** 2 / expected / (1 - F.col("n") / (good + bad + 1)))
     names = [r["feature"] for r in telling.orderBy(F.desc("gain"), "feature").limit(MODEL_FEATURES).collect()]
     chosen, place = TextModel(0.0, dict.fromkeys(names, 0.0)), {n: i + 1 for i, n in enumerate(names)}
 
