@@ -37,8 +37,8 @@ BANDS, ROWS = 20, 4
 #: Values compared before each pruning decision.
 LOOKS = (8, 16, 32, 48, 80)
 #: Nodes in a block of a bucket, and shingles in a block of a group.
-BLOCK_NODES = 2048
-BLOCK_SHINGLES = 2_000_000
+BLOCK_NODES = 1024
+BLOCK_SHINGLES = 500_000
 SLICE_CHARS = 500_000
 SLICE_SHINGLES = 30_000
 
@@ -205,7 +205,7 @@ def similar(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndar
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     common = np.zeros((len(one), len(two)), dtype=np.float32)
-    width = max(1, min(4096, 8_000_000 // len(sets)))
+    width = max(1, min(4096, 2_000_000 // len(sets)))
     for start in range(0, len(kept), width):
         i, j = np.searchsorted(column, [start, start + width])
         block = np.zeros((len(sets), min(width, len(kept) - start)), dtype=np.float32)
