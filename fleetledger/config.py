@@ -39,14 +39,13 @@ EXCLUDED_OFFSET_ACCOUNT = 804100011
 # Report items that make a line a preparation cost.
 PREP_REPORT_ITEMS = ("3.5.1.1 Коммерческая подготовка", "3.5.1.2 Техническая подготовка")
 
-# Cost centres excluded from planned and current repairs: 1010 followed by these six digits.
-EXCLUDED_COST_CENTRE_SUFFIXES = (
-    "042044", "042046", "042047", "042048", "042147", "042148", "043017", "043019",
-    "082044", "082046", "082047", "082048", "092000", "092046", "092047", "092048",
-    "094400", "103018", "132048", "134400", "991001", "991002", "991004", "991009",
-    "991011", "991014", "991015",
+# Cost centres excluded from planned and current repairs.
+EXCLUDED_COST_CENTRES = (
+    1010042044, 1010042046, 1010042047, 1010042048, 1010042147, 1010042148, 1010043017, 1010043019,
+    1010082044, 1010082046, 1010082047, 1010082048, 1010092000, 1010092046, 1010092047, 1010092048,
+    1010094400, 1010103018, 1010132048, 1010134400, 1010991001, 1010991002, 1010991004, 1010991009,
+    1010991011, 1010991014, 1010991015,
 )
-EXCLUDED_COST_CENTRES = tuple(int("1010" + s) for s in EXCLUDED_COST_CENTRE_SUFFIXES)
 
 # Account text of works not yet invoiced; such lines leave every total but receipts.
 UNINVOICED = "Работы по ремонту вагонов, неотфактурованные"
@@ -154,7 +153,7 @@ class ReportConfig:
         parts = [f"y={y}", f"m={m:02d}", f"wc={int(self.with_work_centres)}",
                  f"rec={int(self.reconciled)}"]
         rules = repr((self.repair_accounts, self.repair_work_types, self.min_order_date,
-                      self.lease_act_type, self.default_owner, self.own_aliases, self.own_name))
+                      self.lease_act_type, self.default_owner, self.own_aliases, self.own_name, self.lessor_label))
         import hashlib
 
         parts.append("rules=" + hashlib.sha1(rules.encode("utf-8")).hexdigest()[:12])

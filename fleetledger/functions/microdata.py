@@ -20,6 +20,7 @@ class _ItemParser(HTMLParser):
         self.props = {p: i for i, p in enumerate(props)}
         self.tag = tag
         self.items: list[list[str | None]] = []
+        self.seen: set[tuple[int, int]] = set()
         # One entry per open item tag: the index of its item, or None for a tag that starts no item.
         self.open: list[int | None] = []
 
@@ -37,7 +38,8 @@ class _ItemParser(HTMLParser):
             if slot is None:
                 return
             for item in self.open:
-                if item is not None and self.items[item][slot] is None:
+                if item is not None and (item, slot) not in self.seen:
+                    self.seen.add((item, slot))
                     self.items[item][slot] = a.get("content")
 
     def handle_startendtag(self, tag, attrs):

@@ -76,7 +76,7 @@ def car_listings(spark: SparkSession, root: str, first: int | None = None, last:
 def observations(spark: SparkSession, root: str) -> DataFrame:
     """Car items with their page's fetch time."""
     pages = TableSource(spark, root).listing_pages
-    return extract_cars(pages).join(pages.select("page_id", "fetched_at"), "page_id")
+    return extract_cars(pages, carry=("fetched_at",))
 
 
 def _observed_order() -> list[Column]:
@@ -119,7 +119,7 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def priced_offers(offers: DataFrame) -> DataFrame:
     """Offers whose price is ASCII digits only, with ``price_value`` as a long."""
-    return (offers.where(F.col("price").rlike("^[0-9]+$"))
+    return (offers.where(F.col("price").rlike(r"^[0-9]+\z"))
             .withColumn("price_value", F.col("price").try_cast("long"))
             .where(F.col("price_value").isNotNull()))
 
@@ -155,7 +155,7 @@ def offer_mix(offers: DataFrame) -> DataFrame:
     One aggregate, combined map-side; the brand total is a window over the
     aggregated rows, so a brand costs one row per fuel and transmission pair.
     """
-    value = F.when(F.col("price").rlike("^[0-9]+$"), F.col("price").try_cast("long"))
+    value = F.when(F.col("price").rlike(r"^[0-9]+\z"), F.col("price").try_cast("long"))
     per_pair = offers.groupBy("brand", "fuel_type", "transmission").agg(
         F.count(F.lit(1)).alias("offers"), F.count(value).alias("priced"),
         F.sum(value.cast("decimal(38,0)")).alias("_price_sum"))
@@ -199,31 +199,46 @@ def unmappable(col: Column, encoding: str = CSV_ENCODING) -> Column:
     return col.rlike(codepage_pattern(encoding))
 
 
+def _csv_field(col: Column) -> Column:
+    """A field as written: quoted only when it holds ``;``, a quote or a line break; NULL as empty."""
+    quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(col.rlike('[;"\\r\\n]'), quoted).otherwise(col), F.lit(""))
+
+
 def write_listing_csv(listings: DataFrame, path: str, encoding: str = CSV_ENCODING) -> None:
-    """Write the ten fields under the Russian header: ``;``-separated, CRLF, in
-    ``encoding``, quoting only fields that need it, NULL as empty.
+    """Write the ten fields under the Russian header: ``;``-separated, CRLF, in ``encoding``.
 
-    Tasks write their part files in parallel; each part is a complete file in
-    that format, header included, and the folder replaces any earlier output.
+    The folder replaces any earlier output. Its part files, joined in name order, are one
+    CSV: tasks write them in parallel, and the header is in the first. Characters that
+    the code page cannot hold are written as ``?``.
     """
-    out = listings.select(*[F.col(c).alias(h) for c, h in zip(FIELD_NAMES, CSV_HEADER)])
-    (out.write.mode("overwrite")
-     .option("sep", ";").option("header", True).option("encoding", encoding)
-     .option("lineSep", "\r\n").option("quote", '"').option("escape", '"')
-     .option("emptyValue", "").option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    spark = listings.sparkSession
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")  # code pages besides the Unicode ones
+    lines = listings.select(F.concat_ws(";", *[_csv_field(F.col(c)) for c in FIELD_NAMES]).alias("line"))
+    header = spark.range(1, numPartitions=1).select(F.lit(";".join(CSV_HEADER)).alias("line"))
+    held = F.regexp_replace("line", codepage_pattern(encoding), "?")
+    # The text writer passes bytes on as they are, so the encoded line goes out unchanged.
+    (header.unionByName(lines).select(F.encode(held, encoding).cast("string").alias("value"))
+     .write.mode("overwrite").option("lineSep", "\r\n").text(path))
+
+
+def unmappable_characters(listings: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
+    """``character, occurrences`` of what the code page cannot hold in the ten fields."""
+    text = F.concat_ws("", *FIELD_NAMES)
+    return (listings.select(F.explode(F.regexp_extract_all(text, F.lit(codepage_pattern(encoding)), F.lit(0))).alias("character"))
+            .groupBy("character").agg(F.count("*").alias("occurrences")))
 
 
 def write_counting_lossy(listings: DataFrame, path: str, encoding: str = CSV_ENCODING) -> int:
-    """``write_listing_csv`` that also returns how many rows hold a character
-    the code page cannot hold (written as ``?``), counted during the write."""
+    """``write_listing_csv``, with ``unmappable_characters`` published beside it as
+    ``<path>-unmappable``; returns how many rows hold such a character."""
     from pyspark.sql import Observation
 
     lossy = F.greatest(*[F.coalesce(unmappable(F.col(c), encoding), F.lit(False)).cast("int")
                          for c in FIELD_NAMES])
     obs = Observation("listing_export")
     write_listing_csv(listings.observe(obs, F.coalesce(F.sum(lossy), F.lit(0)).alias("lossy_rows")), path, encoding)
+    unmappable_characters(listings, encoding).write.mode("overwrite").parquet(f"{path.rstrip('/')}-unmappable")
     return int(obs.get["lossy_rows"])
 
 
@@ -238,9 +253,9 @@ def listing_export(spark: SparkSession, root: str, path: str | None = None, firs
                    last: int | None = None) -> DataFrame:
     """The listing export job: writes the CSV (under the session's work folder
     unless ``path`` is given) and returns the exported car listings."""
-    from fleetledger.session import new_run_dir
+    from fleetledger.session import work_dir
 
-    path = path or new_run_dir(spark, "listing_export")
+    path = path or f"{work_dir(spark)}/listing_export"
     lossy = export_listings(spark, root, path, first, last)
     if lossy:
         import logging
