@@ -1,7 +1,7 @@
 """Document quality from a text classifier and from the sites that documents come from.
 
-A logistic model reads each text: which telling words it has and how it is built (share of
-symbols, capitals and distinct words, size). It is fitted on a bounded sample of labelled
+A logistic model reads each text: which telling words and beginnings of words it has, and how
+it is built (share of symbols, capitals, distinct words and words said twice running, size). It is fitted on a bounded sample of labelled
 documents. Its evidence is then combined with where a document stands. Sites, and the
 sections of a site, have a rate of bad documents each. A site's rate is shrunk toward the
 rate of all documents and a section's toward its site, the more so the fewer documents it
@@ -24,7 +24,9 @@ SAMPLE_DOCUMENTS = 20_000
 #: Words and traits that the model may use.
 MODEL_FEATURES = 400
 LEAST_DOCUMENTS = 8
-PENALTY = 0.3
+PENALTY = 0.1
+#: Letters of a longer word that stand for all its endings.
+STEM = 5
 SURE = 1e-4
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -32,15 +34,17 @@ _SYMBOLS, _CAPITALS = b"#*$%&|<>!", bytes(range(65, 91))
 
 
 def traits(text: str | None) -> tuple[set[str], list[str]]:
-    """The distinct lower-case words of a text, and marks for how it is built."""
+    """The distinct lower-case words and word beginnings of a text, and marks for how it is built."""
     raw = (text or "").encode()
     words = _WORD.findall((text or "").lower())
     distinct, size = set(words), max(len(raw), 1)
     share = lambda chars: len(raw) - len(raw.translate(None, chars))
     step = lambda x: int(1000 * x).bit_length()
-    return distinct, [f"#symbols {step(share(_SYMBOLS) / size)}", f"#capitals {step(share(_CAPITALS) / size)}",
+    again = sum(map(str.__eq__, words, words[1:])) / max(len(words), 1)
+    stems = {w[:STEM] + "-" for w in distinct if len(w) > STEM}
+    return distinct | stems, [f"#symbols {step(share(_SYMBOLS) / size)}", f"#capitals {step(share(_CAPITALS) / size)}",
                       f"#distinct {int(10 * len(distinct) / max(len(words), 1))} of {min(len(words).bit_length(), 12)}",
-                      f"#words {min(len(words).bit_length(), 8)}"]
+                      f"#words {min(len(words).bit_length(), 8)}", f"#again {int(20 * again).bit_length()}"]
 
 
 class TextModel:
