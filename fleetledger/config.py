@@ -27,6 +27,8 @@ REPAIR_ACCOUNTS = (
 RECEIPT_WORK_TYPES = (111, 112, 113, 114, 121)
 PLANNED_WORK_TYPES = (111, 112, 190)
 CURRENT_WORK_TYPES = (114,)
+# Receipts of this work type invoice planned repairs.
+PLANNED_RECEIPT_WORK_TYPE = 111
 PREP_WORK_TYPES = (113, 122)
 # Work types kept by the enrichment.
 REPAIR_WORK_TYPES = (111, 112, 113, 114, 121, 122, 190)
@@ -113,6 +115,7 @@ class ReportConfig:
     excluded_offset_account: int = EXCLUDED_OFFSET_ACCOUNT
     current_accounts: tuple = CURRENT_ACCOUNTS
     current_work_types: tuple = CURRENT_WORK_TYPES
+    planned_receipt_work_type: int = PLANNED_RECEIPT_WORK_TYPE
     prep_accounts: tuple = PREP_ACCOUNTS
     prep_work_types: tuple = PREP_WORK_TYPES
     prep_report_items: tuple = PREP_REPORT_ITEMS

@@ -32,7 +32,9 @@ def latest_in_selection(df: DataFrame, selected: Column, key: str, order: Sequen
     selection, without shuffling whole rows of the unselected part: only the
     key and ordering columns of unselected rows travel, and only for keys that
     occur in the selection. ``selected`` should be a predicate the scan can push
-    down (period and account filters on a partitioned ledger).
+    down (period and account filters on a partitioned ledger). ``order`` should
+    hold the columns that ``selected`` reads, else a version inside that ties
+    with one outside is kept.
     """
     order = list(order)
     inside = df.where(selected)

@@ -9,6 +9,7 @@ reorder and prune; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,9 @@ ENRICHED_COLUMNS = [
     "wagon_type", "contract_no", "account", "account_name", "offset_account", "cost_centre", "work_type",
     "report_item", "amount", "doc_year", "doc_month", "wagon_month_key", "owner",
 ]
-VERSION_ORDER = ["posted_at", "amount"]
+# The latest posting wins, then the larger amount. Period and account settle ties, so that
+# versions inside and outside a selection by period and account are never equal.
+VERSION_ORDER = ["posted_at", "amount", "fiscal_year", "fiscal_period", "account"]
 
 
 def period_predicate(cfg: ReportConfig = DEFAULT) -> Column:
@@ -41,9 +44,17 @@ def all_periods_predicate(cfg: ReportConfig = DEFAULT) -> Column:
     return F.col("fiscal_period").between(1, 12) & F.col("account").isin(*cfg.repair_accounts)
 
 
-def current_lines(ledger: DataFrame) -> DataFrame:
-    """One row per line_id: latest posted_at, then larger amount (NULL lowest); copies count once."""
-    return latest_per_key(ledger, ["line_id"], VERSION_ORDER)
+def current_lines(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per line_id: latest posted_at, then larger amount (NULL lowest); copies count once.
+
+    With ``columns``, only those are returned. Columns behind the last of them can't
+    settle a tie between them, so they are neither read nor shuffled.
+    """
+    if columns is None:
+        return latest_per_key(ledger, ["line_id"], VERSION_ORDER)
+    last = max((ledger.columns.index(c) for c in columns if c not in VERSION_ORDER), default=-1)
+    read = [c for i, c in enumerate(ledger.columns) if i <= last or c in VERSION_ORDER or c == "line_id"]
+    return latest_per_key(ledger.select(*read), ["line_id"], VERSION_ORDER).select(*columns)
 
 
 def scan_lines(ledger: DataFrame, selection: Column) -> DataFrame:
@@ -189,9 +200,9 @@ CURRENT_LINES_CTE = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY posted_at DESC, amount DESC NULLS LAST,
-      fiscal_year DESC NULLS LAST, fiscal_period DESC NULLS LAST, doc_date DESC NULLS LAST,
+      fiscal_year DESC NULLS LAST, fiscal_period DESC NULLS LAST, account DESC NULLS LAST, doc_date DESC NULLS LAST,
       order_id DESC NULLS LAST, wagon_no DESC NULLS LAST, wagon_type_code DESC NULLS LAST,
-      wagon_type DESC NULLS LAST, contract_no DESC NULLS LAST, account DESC NULLS LAST,
+      wagon_type DESC NULLS LAST, contract_no DESC NULLS LAST,
       account_name DESC NULLS LAST, offset_account DESC NULLS LAST, cost_centre DESC NULLS LAST,
       work_type DESC NULLS LAST, report_item DESC NULLS LAST, line_text DESC NULLS LAST) AS rn
     FROM ledger_lines) WHERE rn = 1

@@ -102,29 +102,38 @@ def period_restart(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT)
 
 # ---------------------------------------------------------------- period tables
 
-def export_ledger_detail(enriched: DataFrame, table: str, cfg: ReportConfig = DEFAULT) -> None:
+def export_ledger_detail(enriched: DataFrame, table: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Write the classified enriched lines of the run's period to ``table``, partitioned
-    by posting year, period and cost class; unclassified lines go to the NULL class."""
+    by posting year, period and cost class; unclassified lines go to the NULL class.
+    Returns the period read back."""
     y, m = cfg.period
     detail = classify(enriched, cfg).select(*DETAIL_COLUMNS)
     overwrite_period(detail, table, y, m, ["cost_class"])
+    return _published_period(detail, table, cfg)
+
+
+def _published_period(written: DataFrame, table: str, cfg: ReportConfig) -> DataFrame:
+    """The run's period of a table, with the columns of ``written``; a period may be empty."""
+    y, m = cfg.period
+    schema = written.withColumns({"fiscal_year": F.lit(y), "fiscal_period": F.lit(m)}).schema
+    back = read_partitioned(written.sparkSession, table, schema)
+    return back.where((F.col("fiscal_year") == y) & (F.col("fiscal_period") == m)).select(*schema.names)
 
 
 def ledger_detail_export(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT,
                          table: str | None = None) -> DataFrame:
     """Publish the period's detail table and read the period back."""
     table = table or published_table(spark, root, "ledger_detail")
-    enriched = staged_enrichment(spark, root, cfg)
-    export_ledger_detail(enriched, table, cfg)
-    y, m = cfg.period
-    back = read_partitioned(spark, table).where((F.col("fiscal_year") == y) & (F.col("fiscal_period") == m))
-    return back.select(*DETAIL_COLUMNS)
+    return export_ledger_detail(staged_enrichment(spark, root, cfg), table, cfg).select(*DETAIL_COLUMNS)
 
 
-def export_ownership(owners: DataFrame, table: str, cfg: ReportConfig = DEFAULT) -> None:
-    """Write the owners resolved for the run's period to ``table``, partitioned by period."""
+def export_ownership(owners: DataFrame, table: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Write the owners resolved for the run's period to ``table``, partitioned by period;
+    returns the period read back."""
     y, m = cfg.period
-    overwrite_period(owners.select(*SNAPSHOT_COLUMNS[2:]), table, y, m)
+    owners = owners.select(*SNAPSHOT_COLUMNS[2:])
+    overwrite_period(owners, table, y, m)
+    return _published_period(owners, table, cfg)
 
 
 def ownership_snapshot(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT,
@@ -133,10 +142,7 @@ def ownership_snapshot(spark: SparkSession, root: str, cfg: ReportConfig = DEFAU
     table = table or published_table(spark, root, "ownership")
     store = stage_store(spark, root, cfg)
     staged_enrichment(spark, root, cfg, stop_after="owners")
-    export_ownership(store.read("owners"), table, cfg)
-    y, m = cfg.period
-    back = read_partitioned(spark, table).where((F.col("fiscal_year") == y) & (F.col("fiscal_period") == m))
-    return back.select(*SNAPSHOT_COLUMNS)
+    return export_ownership(store.read("owners"), table, cfg).select(*SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------- monthly run
@@ -200,17 +206,17 @@ def monthly_report_run(spark: SparkSession, root: str, cfg: ReportConfig = DEFAU
     label = period_label(F.lit(y), F.lit(m), MONTH_NAMES, PERIOD_LABEL_SUFFIX)
     written = []
     if with_detail:
-        export_ledger_detail(report.enrichment.enriched, f"{out}/ledger_detail", cfg)
-        written.append(("ledger_detail", f"{out}/ledger_detail"))
-        export_ownership(stage_store(spark, root, cfg, stage_root).read("owners"), f"{out}/ownership", cfg)
-        written.append(("ownership", f"{out}/ownership"))
+        path = f"{out}/ledger_detail"
+        written.append(("ledger_detail", path, export_ledger_detail(report.enrichment.enriched, path, cfg)))
+        path, owners = f"{out}/ownership", stage_store(spark, root, cfg, stage_root).read("owners")
+        written.append(("ownership", path, export_ownership(owners, path, cfg)))
     for name, df in report_tables(report).items():
-        overwrite_period(df.withColumn("period_name", label), f"{out}/{name}", y, m)
-        written.append((name, f"{out}/{name}"))
+        path, df = f"{out}/{name}", df.withColumn("period_name", label)
+        overwrite_period(df, path, y, m)
+        written.append((name, path, _published_period(df, path, cfg)))
     report.release()
     rows = []
-    for name, path in written:
-        back = read_partitioned(spark, path).where((F.col("fiscal_year") == y) & (F.col("fiscal_period") == m))
+    for name, path, back in written:
         rows.append(back.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows"))
     manifest = rows[0]

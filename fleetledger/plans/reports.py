@@ -529,6 +529,34 @@ def report_owner_share(spark: SparkSession, root: str, cfg: ReportConfig = DEFAU
         "share", F.when(period_sum != 0, F.col("total").cast("double") / period_sum.cast("double")))
 
 
+def receipt_balance(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Write-offs against receipts per period, owner, contract and kind of repair.
+
+    ``lines`` are leased lines with their ``cost_class``. Current repairs are invoiced as
+    receipts of the current work types, planned ones as those of ``planned_receipt_work_type``.
+    Receipts are mostly negative, so ``balance`` is what no receipt has covered yet.
+    """
+    kind, work = F.col("cost_class"), F.col("work_type")
+    receipt = kind == "receipt"
+    repair = (F.when(kind.isin("current", "planned") & not_uninvoiced(cfg), kind)
+              .when(receipt & work.isin(*cfg.current_work_types), "current")
+              .when(receipt & (work == cfg.planned_receipt_work_type), "planned"))
+    total = lambda side: money(F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0)))
+    sides = lines.withColumn("repair", repair).where("repair is not null").groupBy(
+        "fiscal_year", "fiscal_period", "owner", "contract_no", "repair").agg(
+        F.count_if(~receipt).alias("writeoff_lines"), F.count_if(receipt).alias("receipt_lines"),
+        total(~receipt).alias("writeoff"), total(receipt).alias("receipt"))
+    return (sides.withColumn("balance", money(F.col("writeoff") + F.col("receipt")))
+            .withColumn("status", F.when(F.col("receipt_lines") == 0, "no_receipt")
+                        .when(F.col("writeoff_lines") == 0, "no_writeoff").otherwise("matched")))
+
+
+def lessor_receipt_reconciliation(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Unmatched invoices: receipts against write-offs of leased repairs in every posting period."""
+    leased = enrich(TableSource(spark, root), cfg, all_periods_predicate(cfg)).leased
+    return receipt_balance(classify(leased, cfg), cfg)
+
+
 def wagon_cost_top10(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The ten leased wagons with the highest classified cost in every posting period.
 
@@ -749,3 +777,21 @@ v AS (SELECT * FROM wtot WHERE scope = 'focus_year')
     _stmt_row(3, "Ремонты за 2022", "y") + " FROM y",
     _stmt_row(4, "Ремонты до 2022", "g", "y") + " FROM g, y",
     _stmt_row(5, "ИТОГО", "g") + " FROM g"])
+
+# The default run's period only.
+LESSOR_RECEIPT_RECONCILIATION_SQL = REPORT_CTES + """,
+sides AS (
+  SELECT *, CASE WHEN cost_class = 'receipt' THEN CASE work_type WHEN 114 THEN 'current' WHEN 111 THEN 'planned' END
+    WHEN cost_class <> 'prep' AND account_name IS DISTINCT FROM 'Работы по ремонту вагонов, неотфактурованные'
+    THEN cost_class END AS repair
+  FROM cl
+), sums AS (
+  SELECT fiscal_year, fiscal_period, owner, contract_no, repair,
+    count(*) FILTER (cost_class <> 'receipt') AS writeoff_lines, count(*) FILTER (cost_class = 'receipt') AS receipt_lines,
+    coalesce(sum(amount) FILTER (cost_class <> 'receipt'), 0) AS writeoff,
+    coalesce(sum(amount) FILTER (cost_class = 'receipt'), 0) AS receipt
+  FROM sides WHERE repair IS NOT NULL GROUP BY ALL
+)
+SELECT *, writeoff + receipt AS balance, CASE WHEN receipt_lines = 0 THEN 'no_receipt'
+  WHEN writeoff_lines = 0 THEN 'no_writeoff' ELSE 'matched' END AS status
+FROM sums"""

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_FILE = "_COMMITTED"
 APPLIED_FILE = "_APPLIED"
@@ -137,9 +138,13 @@ def overwrite_period(df: DataFrame, table: str, year: int, period: int,
      .partitionBy(*partition_by).parquet(target))
 
 
-def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
-    """A table written by ``overwrite_period``, with its partition columns."""
-    return spark.read.option("basePath", table).parquet(table)
+def read_partitioned(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """A table written by ``overwrite_period``, with its partition columns.
+
+    A table that may hold no rows yet needs its ``schema``, as it has no file to tell it.
+    """
+    reader = spark.read.option("basePath", table)
+    return (reader.schema(schema) if schema else reader).parquet(table)
 
 
 class KeyedTable:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import glob
 
-from fleetledger.config import ReportConfig
+from conftest import data_root
+from helpers import assert_same_rows
+
+from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.functions.microdata import extract_items
 from fleetledger.operators.components import connected_components
-from fleetledger.plans import activity, listings
+from fleetledger.plans import activity, ledger, listings, publish, reports
+from fleetledger.schemas import SCHEMAS
 
 
 def test_export_is_one_csv_with_unchanged_line_breaks(spark, tmp_path):
@@ -43,3 +47,31 @@ def test_long_chains_are_one_component(spark):
 
 def test_stage_key_names_the_lessor_label():
     assert ReportConfig(lessor_label="x").settings_key() != ReportConfig().settings_key()
+
+
+def test_versions_tied_across_periods_leave_one_current_line(spark):
+    rows = [{"line_id": 1, "fiscal_year": 2022, "fiscal_period": p, "account": 3101001000, "amount": None} for p in (5, 6)]
+    lines = spark.createDataFrame([[r.get(c) for c in SCHEMAS["ledger_lines"].names] for r in rows], SCHEMAS["ledger_lines"])
+    assert [r.fiscal_period for r in ledger.current_lines(lines).collect()] == [6]
+    assert ledger.scan_lines(lines, ledger.period_predicate(DEFAULT)).count() == 1
+    assert ledger.scan_lines(lines, ledger.period_predicate(DEFAULT.with_period(2022, 5))).count() == 0
+
+
+def test_needed_columns_of_current_lines_equal_those_of_whole_rows(spark):
+    lines = spark.read.schema(SCHEMAS["ledger_lines"]).parquet(f"{data_root('odd')}/ledger_lines.parquet")
+    some = ledger.current_lines(lines, ["line_id", "wagon_no", "amount"])
+    whole = ledger.current_lines(lines).select("line_id", "wagon_no", "amount")
+    assert some.exceptAll(whole).count() == whole.exceptAll(some).count() == 0
+    assert "line_text" not in some._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_published_period_may_be_empty(spark, tmp_path):
+    cfg = DEFAULT.with_period(1999, 1)
+    back = publish.ledger_detail_export(spark, data_root("sf0.001"), cfg, str(tmp_path / "detail"))
+    assert back.columns == publish.DETAIL_COLUMNS and back.count() == 0
+
+
+def test_receipts_against_write_offs(spark, duck):
+    root = data_root("sf0.01")
+    rows = reports.lessor_receipt_reconciliation(spark, root)
+    assert_same_rows(rows.where("fiscal_year = 2022 and fiscal_period = 6"), duck(root), reports.LESSOR_RECEIPT_RECONCILIATION_SQL)
