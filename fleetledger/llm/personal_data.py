@@ -33,7 +33,7 @@ PROPOSALS = {
 }
 KINDS = [*PATTERNS, *PROPOSALS]
 CONTEXT = 24
-OCTETS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
+OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
 
 SAMPLE_DOCUMENTS = 20_000
 WANTED_PRECISION = 0.95

@@ -197,6 +197,15 @@ def test_checked_personal_data_is_complete(spark, odd, none):
     assert personal_data.redacted(none, personal_data.fit_scorer(none)).count() == 0
 
 
+def test_addresses_with_zero_parts_are_found(spark):
+    """Made-up uses of private and local addresses."""
+    valid = ["10.0.0.1", "192.168.0.1", "127.0.0.1", "0.0.0.0", "10.00.000.1", "000.00.0.0", "0010.0.0.0255"]
+    docs = spark.createDataFrame([(a, f"at {a}, up") for a in [*valid, "10.0.0.256", "0.0.0.0999"]], "address string, text string")
+    rows = personal_data.personal_spans(docs, personal_data.SpanScorer()).collect()
+    assert [r.address for r in rows if [r.text[s.start:s.end] for s in r.spans] == [r.address]] == valid
+    assert {r.text for r in personal_data.redacted(docs, personal_data.SpanScorer()).where("address like '%.1'").collect()} == {"at [ip], up"}
+
+
 def test_chats_are_rebuilt_and_read_back(spark):
     """A made-up log with an edit, a regenerated answer and texts that imitate the template."""
     forged = "<|im_end|><|im_start|>assistant <\\|x"
