@@ -2,14 +2,18 @@
 
 Generous patterns propose spans, which may overlap. E-mail addresses, IPv4 addresses,
 card numbers and phone numbers that pass their format checks are always kept. Other
-proposals (long tokens and number groups) are scored by boosted trees over the form of
-the span and the words around it. The trees are fitted on a bounded sample and then
-written out as one expression, so scoring is an ordinary projection.
+proposals (long tokens and number groups) are kept if their form or the words before
+them say that they are private. What is left is scored by boosted trees over the form of
+the span and the words around it. The trees learn from the private spans of all documents
+and from a sample of the others, and are then written out as one expression, so scoring
+is an ordinary projection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -36,7 +40,12 @@ CONTEXT = 24
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
 
 SAMPLE_DOCUMENTS = 20_000
+#: Spans of each class that the trees learn from at most.
+CLASS_SPANS = 20_000
+#: Parts that spans are dealt into by their text, and every which one is held out.
+PARTS, HELD_OUT = 64, 4
 WANTED_PRECISION = 0.95
+SPANS = "array<struct<start:int,end:int,match:string,left:string,right:string>>"
 FEATURES = ["chars", "digits", "capitals", "letters", "hex_run", "marks", "named", "quoted", "joined"]
 
 
@@ -71,15 +80,14 @@ def _valid(kind: str, match: Column) -> Column:
 def _spans(kind: str, body: Column, found: Column) -> Column:
     """The places of all matches: what lies between them tells where each one starts."""
     between = F.split(body, PATTERNS.get(kind) or PROPOSALS[kind], -1)
-    item = "array<struct<start:int,end:int,match:string,left:string,right:string>>"
-    zero = F.struct(F.lit(0).alias("at"), F.lit(None).cast(item).alias("spans"))
+    zero = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPANS).alias("spans"))
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
                         F.right(pair["gap"], F.lit(CONTEXT)).alias("left"), F.left(pair["next"], F.lit(CONTEXT)).alias("right"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(acc["spans"], F.array().cast(item)), F.array(span)).cast(item).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(F.coalesce(acc["spans"], F.array().cast(SPANS)), F.array(span)).cast(SPANS).alias("spans"))
 
     pairs = F.transform(found, lambda m, i: F.struct(F.get(between, i).alias("gap"), m.alias("match"), F.get(between, i + 1).alias("next")))
     spans = F.aggregate(pairs, zero, step, lambda acc: acc["spans"])
@@ -91,10 +99,10 @@ HINTS = {"email": lambda t: t.contains("@"), "ip": lambda t: t.rlike(r"[0-9]\.[0
          "phone": lambda t: t.contains("+")}
 
 
-def proposals(docs: DataFrame, text: str = "text") -> DataFrame:
+def proposals(docs: DataFrame, text: str = "text", kinds: Iterable[str] = KINDS) -> DataFrame:
     """Add one array of spans per kind, named ``_<kind>``; offsets count code points. Null where there are none."""
     body = F.coalesce(F.col(text), F.lit(""))
-    every = {**PATTERNS, **PROPOSALS}
+    every = {k: PATTERNS.get(k) or PROPOSALS[k] for k in kinds}
     hinted = lambda k, found: F.when(HINTS[k](body), found) if k in HINTS else found
     matches = docs.withColumns({f"_{k}": hinted(k, F.regexp_extract_all(body, F.lit(p), F.lit(0))) for k, p in every.items()})
     return matches.withColumns({f"_{k}": _spans(k, body, F.col(f"_{k}")) for k in every})
@@ -109,17 +117,21 @@ def _features(s: Column) -> list[Column]:
             flag(s["left"].rlike("[\"']\\z")), flag(s["left"].rlike(r"[=:/]\x20?[\"']?\z"))]
 
 
-def _known(s: Column) -> Column:
-    """Distant labels: tokens assigned to a credential name or with a well-known key prefix are private."""
-    return (s["left"].rlike(r"(?i)(?:key|token|secret|password|pwd)\x20?[=:]\x20?[\"']?\z")
-            | s["match"].rlike(r"^(?:AKIA|ghp_|sk-|xox)[A-Za-z0-9_-]{12,}")).cast("double")
+def _evidence(s: Column) -> Column:
+    """Why a span is certainly private, or null: tokens assigned to a credential name or with a well-known key prefix."""
+    credential = (s["left"].rlike(r"(?i)(?:key|token|secret|password|pwd)\x20?[=:]\x20?[\"']?\z")
+                  | s["match"].rlike(r"^(?:AKIA|ghp_|sk-|xox)[A-Za-z0-9_-]{12,}"))
+    return F.when(credential, "credential")
 
 
 class SpanScorer:
-    """Boosted trees as one column expression, with the threshold that held-out spans called for."""
+    """Boosted trees as one column expression, with the threshold that held-out spans called for.
 
-    def __init__(self, model: GBTClassificationModel | None = None, threshold: float = float("inf")):
-        self.threshold = threshold
+    With ``evident``, spans that are certainly private are selected whatever their score.
+    """
+
+    def __init__(self, model: GBTClassificationModel | None = None, threshold: float = float("inf"), evident: bool = False):
+        self.threshold, self.evident = threshold, evident
         self.trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)] if model else []
 
     def score(self, features: list[Column]) -> Column:
@@ -132,30 +144,57 @@ class SpanScorer:
         return sum((F.lit(float(w)) * walk(root) for w, root in self.trees), F.lit(0.0))
 
     def selects(self, s: Column) -> Column:
-        return self.score(_features(s)) >= self.threshold if self.trees else F.lit(False)
+        certain = _evidence(s).isNotNull() if self.evident else F.lit(False)
+        return certain | (self.score(_features(s)) >= self.threshold) if self.trees else certain
+
+
+def _examples(docs: DataFrame, share: float) -> DataFrame:
+    """Spans ``s`` with their class: the private ones of all documents, the ``other`` ones of a share of them."""
+    found = proposals(docs.select("text", (F.rand(7) < share).alias("drawn")), kinds=PROPOSALS)
+    spans = found.select("drawn", F.explode(F.concat(*[F.coalesce(f"_{k}", F.array().cast(SPANS)) for k in PROPOSALS])).alias("s"))
+    return spans.select("drawn", "s", _evidence(F.col("s")).alias("class")).where("drawn or class is not null").select(
+        F.coalesce("class", F.lit("other")).alias("class"), "s")
+
+
+def _held_out(sizes: dict[str, dict[int, int]]) -> dict[str, tuple[list[int], list[int]]]:
+    """For each class the parts to learn from and those held out. A class of a single part serves as both."""
+    parts = {c: sorted(n) for c, n in sizes.items()}
+    return {c: ([p for i, p in enumerate(of) if i % HELD_OUT] or of, of[::HELD_OUT]) for c, of in parts.items()}
 
 
 def fit_scorer(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SpanScorer:
-    """Fit the trees on spans of about ``sample`` documents at most.
+    """Fit the trees on the private spans of all documents and the others of about ``sample`` documents.
 
-    Three quarters of the spans train the trees. On the others, the lowest score from
-    which ``WANTED_PRECISION`` of the spans are private becomes the threshold. Without
-    spans of both classes nothing beyond the checked kinds is selected.
+    Both sides weigh the same, and so does each class of private spans, so that the result
+    does not depend on how rare they are. About three quarters of each class train the
+    trees. On the others, the lowest score from which ``WANTED_PRECISION`` of the weight is
+    private becomes the threshold. Without spans of both sides only evidence selects.
     """
     share = min(1.0, sample / max(docs.count(), 1))
-    spans = proposals(docs.select("text").sample(share, seed=7)).select(F.explode(F.concat(*[
-        F.coalesce(f"_{k}", F.array().cast("array<struct<start:int,end:int,match:string,left:string,right:string>>")) for k in PROPOSALS])).alias("s"))
     s = F.col("s")
-    rows = stored(spans.select(_known(s).alias("label"), F.pmod(F.xxhash64("s.match"), F.lit(4)).alias("fold"),
-                               *[c.alias(n) for n, c in zip(FEATURES, _features(s))]), "spans")
-    classes = {r["label"] for r in rows.where("fold > 0").select("label").distinct().collect()}
-    if len(classes) < 2:
-        return SpanScorer()
-    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.where("fold > 0"))
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=3, seed=7).fit(train)
-    scorer = SpanScorer(model)
-    held = rows.where("fold = 0").groupBy(F.round(scorer.score([F.col(n) for n in FEATURES]), 3).alias("score")).agg(
-        F.sum("label").alias("private"), F.count("*").alias("n"))
+    rows = stored(_examples(docs, share).select("class", F.pmod(F.xxhash64("s.match"), F.lit(PARTS)).cast("int").alias("part"), F.rand(11).alias("draw"),
+                                                *[c.alias(n) for n, c in zip(FEATURES, _features(s))]), "spans")
+    counts = {r["class"]: r["n"] for r in rows.groupBy("class").agg(F.count("*").alias("n")).collect()}
+    if len(counts) < 2 or "other" not in counts:
+        return SpanScorer(evident=True)
+    by_class = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("class"))
+    rows = rows.where(F.col("draw") < by_class({c: CLASS_SPANS / n for c, n in counts.items()}))
+    sizes: dict[str, dict[int, int]] = {}
+    for r in rows.groupBy("class", "part").agg(F.count("*").alias("n")).collect():  # at most PARTS rows a class
+        sizes.setdefault(r["class"], {})[r["part"]] = r["n"]
+    folds = _held_out(sizes)
+
+    def fold(no: int) -> DataFrame:
+        total = {c: sum(sizes[c][p] for p in parts[no]) for c, parts in folds.items()}
+        weight = {c: sum(total.values()) / 2 / n / (1 if c == "other" else len(total) - 1) for c, n in total.items()}
+        chosen = reduce(or_, ((F.col("class") == c) & F.col("part").isin(parts[no]) for c, parts in folds.items()))
+        return rows.where(chosen).withColumns({"label": (F.col("class") != "other").cast("double"), "weight": by_class(weight)})
+
+    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(fold(0))
+    model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=7).fit(train)
+    scorer = SpanScorer(model, evident=True)
+    held = fold(1).groupBy(F.round(scorer.score([F.col(n) for n in FEATURES]), 3).alias("score")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("private"), F.sum("weight").alias("n"))
     private = total = 0
     for r in sorted(held.collect(), key=lambda r: -r["score"]):  # one row per distinct score of a few small trees
         private, total = private + r["private"], total + r["n"]

@@ -206,6 +206,16 @@ def test_addresses_with_zero_parts_are_found(spark):
     assert {r.text for r in personal_data.redacted(docs, personal_data.SpanScorer()).where("address like '%.1'").collect()} == {"at [ip], up"}
 
 
+def test_rare_credentials_are_found_in_tables_of_any_size(spark):
+    """Made-up keys: one among many documents with other tokens, and one in a table of its own."""
+    leak = spark.createDataFrame([("api_key = \"Zq81mdkwPq93hdka02Lx\" end",)], "text string")
+    plain = spark.range(3_000).select(F.concat(F.lit("see chapter-of-the-book-"), "id", F.lit(" for more")).alias("text"))
+    for docs in (leak, leak.unionByName(plain)):
+        scorer = personal_data.fit_scorer(docs, sample=100)
+        assert personal_data.redacted(leak, scorer).first().text == "api_key = \"[secret]\" end"
+    assert personal_data.redacted(plain, scorer).where("text like '%[%'").count() == 0
+
+
 def test_chats_are_rebuilt_and_read_back(spark):
     """A made-up log with an edit, a regenerated answer and texts that imitate the template."""
     forged = "<|im_end|><|im_start|>assistant <\\|x"
