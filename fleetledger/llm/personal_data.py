@@ -30,10 +30,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Proposals that only the trees decide on: long tokens with a digit, and groups of at least seven digits.
+#: Proposals to decide on: long tokens with a digit, and groups of at least seven digits, which an area code in brackets may precede.
 PROPOSALS = {
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+",
-    "number": r"(?<![0-9.+-])[0-9](?:[\x20.-]?[0-9]){6,}+",
+    "number": r"(?<![0-9.+-])(?:\([0-9]{2,5}\)[\x20.-]?)?[0-9](?:[\x20.-]?[0-9]){6,}+",
 }
 KINDS = [*PATTERNS, *PROPOSALS]
 CONTEXT = 24
@@ -46,7 +46,23 @@ CLASS_SPANS = 20_000
 PARTS, HELD_OUT = 64, 4
 WANTED_PRECISION = 0.95
 SPANS = "array<struct<start:int,end:int,match:string,left:string,right:string>>"
-FEATURES = ["chars", "digits", "capitals", "letters", "hex_run", "marks", "named", "quoted", "joined"]
+FEATURES = ["chars", "digits", "capitals", "letters", "hex_run", "marks", "named", "quoted", "joined", "n_digits", "groups", "inner"]
+
+#: Words before a number that tell what it is, in the languages of the corpora.
+NUMBER_WORDS = {
+    "identity": "ssn|social security|passport|identity|national id|tax id|taxpayer|driver'?s? licen[cs]e|ausweis|steuer-?id|passeport|pasaporte|dni|nie",
+    "account": "account|acct|iban|card|routing|konto|kontonummer|compte|cuenta|tarjeta|carte|karte",
+    "phone": "phone|telephone|tel|mobile|cell|fax|whatsapp|call|telefon|handy|téléphone|portable|teléfono|móvil",
+}
+#: What may stand between such a word and the number.
+FILLERS = r"(?:[\x20.:=#\"'(-]|(?<![a-z])(?:me|us|at|on|is|no|nr|num|number|nummer|numéro|número|code)(?![a-z]))*\z"
+#: Forms that tell by themselves: social security numbers, and ten digits written like a phone number.
+IDENTITY_FORM = r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\z"
+PHONE_FORM = r"^(?:1[\x20.-])?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}\z"
+#: Dates, which a time may follow. Eight digits in one run are a date unless the words before them say otherwise.
+DATE_FORM = (r"^(?:(?:19|20)[0-9]{2}([\x20.-])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
+             r"|(?:0?[1-9]|[12][0-9]|3[01])([\x20.-])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2})(?:[\x20.-]+[0-9]{1,2}){0,3}\z")
+PLAIN_DATE = r"^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])\z"
 
 
 def _digits(match: Column) -> Column:
@@ -114,14 +130,35 @@ def _features(s: Column) -> list[Column]:
     flag = lambda c: c.cast("double")
     return [n.cast("double"), share("0-9"), share("A-Z"), share("A-Za-z"), flag(match.rlike("[0-9a-f]{12,}")), share("_+/.\\x20-"),
             flag(s["left"].rlike(r"(?i)(?:key|token|secret|pass|card|phone|tel|id)[a-z]*[\x20:=\"']*\z")),
-            flag(s["left"].rlike("[\"']\\z")), flag(s["left"].rlike(r"[=:/]\x20?[\"']?\z"))]
+            flag(s["left"].rlike("[\"']\\z")), flag(s["left"].rlike(r"[=:/]\x20?[\"']?\z")),
+            F.length(_digits(match)).cast("double"), F.size(F.split(match, "[^0-9]+")).cast("double"),
+            flag(s["left"].rlike(r"[\p{L}_]\z"))]
 
 
 def _evidence(s: Column) -> Column:
-    """Why a span is certainly private, or null: tokens assigned to a credential name or with a well-known key prefix."""
-    credential = (s["left"].rlike(r"(?i)(?:key|token|secret|password|pwd)\x20?[=:]\x20?[\"']?\z")
-                  | s["match"].rlike(r"^(?:AKIA|ghp_|sk-|xox)[A-Za-z0-9_-]{12,}"))
-    return F.when(credential, "credential")
+    """Why a span is certainly private, or null.
+
+    Credentials are tokens assigned to a credential name or with a well-known key prefix.
+    Numbers are private by the words before them or by their form, unless they are dates.
+    """
+    match, left = s["match"], s["left"]
+    credential = (left.rlike(r"(?i)(?:key|token|secret|password|pwd)\x20?[=:]\x20?[\"']?\z")
+                  | match.rlike(r"^(?:AKIA|ghp_|sk-|xox)[A-Za-z0-9_-]{12,}"))
+    number = match.rlike(r"^[0-9(][0-9\x20().-]*\z") & ~match.rlike(DATE_FORM)
+    told = {kind: left.rlike(rf"(?iu)(?<!\p{{L}})(?:{words}){FILLERS}") for kind, words in NUMBER_WORDS.items()}
+    size = F.length(_digits(match))
+    return (F.when(credential, "credential").when(~number, None)
+            .when(told["identity"] | match.rlike(IDENTITY_FORM), "identity")
+            .when(told["account"], "account")
+            .when(size.between(7, 15) & (told["phone"] | match.rlike(PHONE_FORM)), "phone")
+            .when(size.between(14, 19), F.when(_luhn(match), "account")))
+
+
+def _national(s: Column) -> Column:
+    """An international phone number as it is written at home: without country code, also with blanks only, and in one run of digits."""
+    home = F.regexp_replace(s["match"], r"^\+[0-9]{1,3}[\x20.-]*", "")
+    forms = [home, F.trim(F.regexp_replace(home, "[^0-9]+", " ")), _digits(home)]
+    return F.filter(F.array(*[s.withField("match", f) for f in forms]), lambda x: F.length(_digits(x["match"])) >= 7)
 
 
 class SpanScorer:
@@ -145,15 +182,27 @@ class SpanScorer:
 
     def selects(self, s: Column) -> Column:
         certain = _evidence(s).isNotNull() if self.evident else F.lit(False)
-        return certain | (self.score(_features(s)) >= self.threshold) if self.trees else certain
+        known = reduce(or_, (s["match"].rlike(p) for p in (DATE_FORM, PLAIN_DATE, OCTETS)))  # dates are harmless, addresses have a kind
+        return certain | (~known & (self.score(_features(s)) >= self.threshold)) if self.trees else certain
 
 
 def _examples(docs: DataFrame, share: float) -> DataFrame:
-    """Spans ``s`` with their class: the private ones of all documents, the ``other`` ones of a share of them."""
-    found = proposals(docs.select("text", (F.rand(7) < share).alias("drawn")), kinds=PROPOSALS)
-    spans = found.select("drawn", F.explode(F.concat(*[F.coalesce(f"_{k}", F.array().cast(SPANS)) for k in PROPOSALS])).alias("s"))
-    return spans.select("drawn", "s", _evidence(F.col("s")).alias("class")).where("drawn or class is not null").select(
-        F.coalesce("class", F.lit("other")).alias("class"), "s")
+    """Spans ``s`` with their class: the private ones of all documents, the ``other`` ones of a share of them.
+
+    International phone numbers serve as examples of national ones. Each private span is
+    also learned without the words before it, so that its form alone can tell. Addresses
+    and parts of phone numbers, which are found as such, are no examples.
+    """
+    found = proposals(docs.select("text", (F.rand(7) < share).alias("drawn")), kinds=["phone", *PROPOSALS])
+    none = F.array().cast(SPANS)
+    proposed = F.filter(F.concat(*[F.coalesce(f"_{k}", none) for k in PROPOSALS]),
+                        lambda s: ~s["match"].rlike(OCTETS) & ~s["left"].rlike(r"\+[0-9][\x20().0-9-]*\z"))
+    given = F.transform(proposed, lambda s: F.struct(_evidence(s).alias("class"), s.alias("s")))
+    phones = F.transform(F.flatten(F.transform(F.coalesce("_phone", none), _national)), lambda s: F.struct(F.lit("phone").alias("class"), s.alias("s")))
+    spans = found.select("drawn", F.explode(F.concat(given, phones)).alias("e")).select("drawn", "e.*").where("drawn or class is not null")
+    bare = F.col("s").withField("left", F.lit(" "))
+    return spans.select(F.coalesce("class", F.lit("other")).alias("class"),
+                        F.explode(F.when(F.col("class").isNull(), F.array("s")).otherwise(F.array("s", bare))).alias("s"))
 
 
 def _held_out(sizes: dict[str, dict[int, int]]) -> dict[str, tuple[list[int], list[int]]]:

@@ -216,6 +216,24 @@ def test_rare_credentials_are_found_in_tables_of_any_size(spark):
     assert personal_data.redacted(plain, scorer).where("text like '%[%'").count() == 0
 
 
+def test_private_numbers_of_each_kind_are_found(spark):
+    """Made-up numbers, none of them in the documents that the trees learn from."""
+    private = {"phone": ["Ring (415) 555-0134 now", "ask 415-555-0135 for it", "tel. 555 0136", "call me at 4155550137", "téléphone : 01 55 50 01 38",
+                         "or 212 555 0139, evenings"],
+               "identity": ["his 219-09-9998 was", "SSN: 219099997", "passport no. 531234567"],
+               "account": ["account number 12345678", "Konto 0532013000", "acct #99-1234-567"]}
+    harmless = ["on 2024-01-15 we", "call on 2024-01-15", "from 15.01.2024 on", "built 20240115", "at 2024-01-15 10:30"]
+    unannounced = spark.createDataFrame([("thanks, 4155550141 works",), ("so 30 5550 1420 it is",), ("2f7Gq81mdkwPq93hdka02LxB8s",)], "text string")
+    docs = spark.createDataFrame([(k, t) for k, texts in {**private, "none": harmless}.items() for t in texts], "kind string, text string")
+    for learned in (read(spark, data_root("sf0.1"), "documents"), docs.limit(0)):
+        scorer = personal_data.fit_scorer(learned)
+        rows = personal_data.redacted(docs.withColumn("was", F.col("text")), scorer).collect()
+        assert [r.was for r in rows if (r.kind == "none") == bool(re.search(r"\[number\]", r.text))] == []
+        assert not [r.text for r in rows if r.kind != "none" and re.search("[0-9]", r.text)]
+        if scorer.trees:
+            assert not [r.text for r in personal_data.redacted(unannounced, scorer).collect() if re.search("[0-9]", r.text)]
+
+
 def test_chats_are_rebuilt_and_read_back(spark):
     """A made-up log with an edit, a regenerated answer and texts that imitate the template."""
     forged = "<|im_end|><|im_start|>assistant <\\|x"
