@@ -24,8 +24,10 @@ MEDIAN_DISTANCE = 3.357
 CUTOFF = 60.0
 CORE_SHARE = 0.75
 STEPS = 4
-#: A group with fewer vectors is judged with the whole language, and a smaller language with the whole table.
+#: A group with fewer vectors is judged by the estimate of its whole language, and a smaller language by that of the whole table.
 LEAST_ROWS = 200
+#: Fewer vectors than five a feature give no estimate at all.
+LEAST_TABLE = 5 * len(FEATURES)
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -94,28 +96,42 @@ def _moments(rows: DataFrame) -> DataFrame:
         *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i in d for j in range(i + 1)]))
 
 
+def _memberships(fit: DataFrame) -> DataFrame:
+    """For each language and source (``of_lang, of_source``) the groups whose estimates its texts count for.
+
+    These are its own group, the whole language and the whole table (``*``), each if
+    anything is judged by it. ``judges`` marks the one that judges these texts.
+    """
+    sizes = stored(fit.groupBy("_lang", "_source").agg(F.count("*").alias("n")), "sizes")
+    languages = sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang"), (F.min("n") < LEAST_ROWS).alias("sparse"))
+    table = languages.agg((F.min("n_lang") < LEAST_ROWS).alias("rare"))
+    level = F.when(F.col("n_lang") < LEAST_ROWS, 2).when(F.col("n") < LEAST_ROWS, 1).otherwise(0)
+    group = lambda no, lang, source, used: F.when(used, F.struct(lang.alias("_lang"), source.alias("_source"), (level == no).alias("judges")))
+    groups = F.array_compact(F.array(
+        group(0, F.col("_lang"), F.col("_source"), level == 0),
+        group(1, F.col("_lang"), F.lit("*"), F.col("sparse") & (F.col("n_lang") >= LEAST_ROWS)),
+        group(2, F.lit("*"), F.lit("*"), F.col("rare"))))
+    return stored(sizes.join(languages, "_lang").crossJoin(F.broadcast(table)).select(
+        F.col("_lang").alias("of_lang"), F.col("_source").alias("of_source"), F.explode(groups).alias("group")).select("of_lang", "of_source", "group.*"), "groups")
+
+
 def judged(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Add statistics, ``base_failed``, ``distance`` and ``kept`` to each document.
 
     ``base_failed`` marks texts of under 50 words or with over half of their words in
     repeated windows. The others are measured against the texts of their language and
-    source. Null languages and sources form groups of their own. A table with too few
-    texts for an estimate rejects none of them by distance.
+    source, small groups against those of the whole language or table. Null languages and
+    sources form groups of their own. A table of under ``LEAST_TABLE`` such texts rejects
+    none of them by distance.
     """
     stats = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     stats = stored(stats.select("*", *[x.alias(f"x_{i}") for i, x in enumerate(_vector())]), "statistics")
     named = stats.withColumns({f"_{c}": F.coalesce(F.concat(F.lit("="), c), F.lit("null")) for c in ("lang", "source")})
     fit = named.where("not base_failed")
-    sizes = fit.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-    per_lang = sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang"))
-    sizes = stored(sizes.join(per_lang, "_lang").select(
-        F.col("_lang").alias("of_lang"), F.col("_source").alias("of_source"),
-        F.when(F.col("n_lang") >= LEAST_ROWS, F.col("_lang")).otherwise("*").alias("to_lang"),
-        F.when((F.col("n_lang") >= LEAST_ROWS) & (F.col("n") >= LEAST_ROWS), F.col("_source")).otherwise("*").alias("to_source")), "groups")
     at = (F.col("_lang") == F.col("of_lang")) & (F.col("_source") == F.col("of_source"))
-    rows = (fit.join(small_side(sizes), at).drop("_lang", "_source", "of_lang", "of_source")
-            .withColumnsRenamed({"to_lang": "_lang", "to_source": "_source"}))
+    rows = fit.join(small_side(_memberships(fit).withColumnsRenamed({"_lang": "to_lang", "_source": "to_source"})), at)
+    rows = rows.drop("_lang", "_source", "of_lang", "of_source").withColumnsRenamed({"to_lang": "_lang", "to_source": "_source"})
     d = range(len(FEATURES))
     # The first centre is the median of each feature, the first spread its middle half.
     quartiles = rows.groupBy("_lang", "_source").agg(*[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75]).alias(f"q_{i}") for i in d])
@@ -132,7 +148,7 @@ def judged(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     middle = far.groupBy("_lang", "_source").agg(F.percentile_approx("distance", 0.5).alias("median"), F.count("*").alias("n"))
     far = far.join(small_side(stored(middle, "medians")), ["_lang", "_source"]).withColumn(
         "distance", F.col("distance") / F.greatest(F.col("median") / MEDIAN_DISTANCE, F.lit(1.0)))
-    kept = far.withColumn("kept", (F.col("distance") <= cutoff) | (F.col("n") < LEAST_ROWS))
+    kept = far.where("judges").withColumn("kept", (F.col("distance") <= cutoff) | (F.col("n") < LEAST_TABLE))
     failed = stats.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return kept.select(*failed.columns).unionByName(failed).drop(*[f"x_{i}" for i in d])
 

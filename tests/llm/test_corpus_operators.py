@@ -180,6 +180,18 @@ def test_statistics_and_outliers(spark, odd, none):
     assert statistic_outliers.judged(none).count() == 0
 
 
+def test_sparse_sources_and_small_tables_are_judged(spark):
+    """Made-up prose, and junk of symbols from a sparse source, a rare language and a small table."""
+    word = random.Random(5)
+    prose = lambda: " ".join("".join(word.choices("etaoinshr", k=word.choice([2, 3, 4, 5, 6, 8]))) for _ in range(80))
+    junk = lambda: " ".join("#$%&*|<>" * 3 + w for w in prose().split())
+    hot = [(prose(), "en", "hot") for _ in range(400)]
+    sparse = [(prose(), "en", "small") for _ in range(5)] + [(junk(), "en", "small"), (prose(), "xx", "other"), (junk(), "xx", "other")]
+    for rows in (hot + sparse, hot[:60] + sparse):
+        got = statistic_outliers.judged(spark.createDataFrame(rows, "text string, lang string, source string").withColumn("junk", F.col("text").contains("#"))).collect()
+        assert len(got) == len(rows) and all(r.kept != r.junk for r in got)
+
+
 def test_checked_personal_data_is_complete(spark, odd, none):
     """Made-up addresses and numbers, valid and not."""
     texts = ["x@y.com_z@w.org", "a@b a@b.c-d.e", "1.2.3.4.5.6.7.8 999.1.1.1 007.1.1.1", "4111 1111 1111 1111 4111111111111112",
