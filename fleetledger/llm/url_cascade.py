@@ -12,20 +12,19 @@ A key is a host or parent domain with the start of a path, such as ``example.org
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from operator import or_
+from importlib.resources import files
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.tables import read, stored
+from fleetledger.llm.tables import read, small_side, stored
 
 ALLOW = ("org/", "com/fr/")
 BLOCK = ("example.org/es/", "example.org/en/1", "com/de/")
-#: Parts of host names that put a site on the list.
-LISTED_NAMES = ("ads-", "adult", "bets", "casino", "pills", "spam")
+#: The list that is used if none is given: one word of host names, or one host, a line.
+LISTED_NAMES = "listed_names.txt"
 
 #: Bits per key and hash functions: the first filter lets one key in about 250 through, later ones one in about 50.
 FIRST, LATER = (12, 8), (8, 6)
@@ -167,13 +166,26 @@ def judged_urls(urls: DataFrame, allow: Iterable[str], block: Iterable[str], lis
     return kept.mapInArrow(run, schema)
 
 
-def named_hosts(urls: DataFrame, names: Iterable[str] = LISTED_NAMES) -> DataFrame:
-    """The hosts of a column ``url`` whose name contains one of ``names``."""
-    hosts = _url_keys(urls, (0,))
-    return hosts.where(reduce(or_, (F.col("key").contains(n) for n in names), F.lit(False)))
+def listed_names(spark: SparkSession) -> DataFrame:
+    """The list beside this module as a table with the column ``name``."""
+    lines = files(__package__).joinpath(LISTED_NAMES).read_text(encoding="utf-8").splitlines()
+    return spark.createDataFrame([(x.strip(),) for x in lines if x.strip() and not x.startswith("#")], "name string")
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Host, path, rule and verdict of every page."""
+def named_hosts(urls: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The hosts and parent domains of a column ``url`` that ``names`` (column ``name``) lists.
+
+    A name with a dot is a host. Any other is a word, which must be a whole part of the
+    host between dots, hyphens and underscores. Without ``names``, ``listed_names`` is used.
+    """
+    names = listed_names(urls.sparkSession) if names is None else names
+    names = stored(names.select(F.lower("name").alias("name")).where("name <> ''").distinct(), "names")
+    host = F.regexp_replace("key", ":[0-9]*$", "")
+    parts = _url_keys(urls, (0,)).select("key", F.explode(F.array_distinct(F.concat(F.array(host), F.split(host, "[._-]")))).alias("name"))
+    return parts.join(small_side(names), "name", "left_semi").select("key").distinct()
+
+
+def page_verdicts(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
+    """Host, path, rule and verdict of every page; ``names`` as for ``named_hosts``."""
     urls = read(spark, root, "pages").select("page_id", "url")
-    return judged_urls(urls, ALLOW, BLOCK, named_hosts(urls)).drop("url")
+    return judged_urls(urls, ALLOW, BLOCK, named_hosts(urls, names)).drop("url")

@@ -277,3 +277,12 @@ def test_longest_url_rule_wins(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == [
         ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("a.example.org", "/es/x", "example.org/es/", "block"),
         ("xexample.org", "/es/", "org/", "allow"), ("example.org", "", None, "allow"), ("b.spam.net", "", None, "block"), ("q.com", "/fr/1", None, "allow")]
+
+
+def test_listed_names_match_whole_parts_of_hosts(spark):
+    bad = ["best-poker.example.com", "www.viagra.example.net", "x.doubleclick.net:443", "my_porn.example.org"]
+    good = ["alphabets.example.net", "heads-up.example.net", "essex.example.org", "notdoubleclick.net", "spamalot.example.com"]
+    urls = spark.createDataFrame([(f"http://{h}/a",) for h in bad + good], "url string")
+    blocked = lambda names: {r.host for r in url_cascade.judged_urls(urls, [], ["none.example/"], url_cascade.named_hosts(urls, names)).where("verdict = 'block'").collect()}
+    assert blocked(None) == set(bad)
+    assert blocked(spark.createDataFrame([("Heads",), ("essex.example.org",), (None,)], "name string")) == {"heads-up.example.net", "essex.example.org"}
