@@ -75,3 +75,30 @@ def map_column(df: DataFrame, column: str, out: dict[str, str], make: Callable[[
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, *out])
 
     return df.mapInArrow(run, schema)
+
+
+_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64()}
+STREAM_ROWS = 2000
+
+
+def stream_rows(df: DataFrame, out: dict[str, str], run: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """Pass the rows of each partition, in their order, through a generator that holds few of them at a time.
+
+    ``out`` names the columns of the rows it yields and their Spark types.
+    """
+    kinds = [_ARROW[kind] for kind in out.values()]
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=list(out))
+
+    def batches(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for row in run(row for b in given for row in zip(*(c.to_pylist() for c in b.columns))):
+            held.append(row)
+            if len(held) == STREAM_ROWS:
+                yield batch(held)
+                held = []
+        if held:
+            yield batch(held)
+
+    return df.mapInArrow(batches, ", ".join(f"{name} {kind}" for name, kind in out.items()))
