@@ -5,7 +5,7 @@ what BPE makes of theirs. So a word needs no merges: an Aho-Corasick automaton f
 longest token that starts at every byte, and these are chained from left to right. Where
 the next token may not follow the last one, a shorter one is tried; where none may, the
 last token is given up and with it, for good, the position behind it. Which tokens may be
-neighbours is worked out once for each pair by merging its few bytes, and remembered.
+neighbours is worked out once for each pair, from the parts that meet at their border, and remembered.
 
 The automaton reads text, so each byte is written as the Latin-1 character of its value.
 Words and tokens go in backwards: a match that ends at a byte then starts there.
@@ -35,7 +35,9 @@ NEWER_LETTERS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7
     2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 NEWER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 
-WORD_ENTRIES, WORD_CHARS, PAIR_ENTRIES = 200_000, 40, 1_000_000
+#: What a worker remembers: words of up to so many characters, pairs of tokens, and pieces of text between blanks.
+WORD_ENTRIES, WORD_CHARS, PAIR_ENTRIES, CHUNK_ENTRIES = 150_000, 40, 400_000, 250_000
+NEVER = 1 << 40
 
 
 def _characters(ranges: str) -> str:
@@ -57,7 +59,7 @@ class LatinBpe:
         rows = (line.split() for line in source.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.labels = [b""] * (max(self.ranks.values()) + 1)
-        self.sizes = [0] * len(self.labels)
+        self.sizes, self._names = [0] * len(self.labels), [str(t) for t in range(len(self.labels))]
         self.packed = [array("I", [t]).tobytes() for t in range(len(self.labels))]
         self.shorter = [-1] * len(self.labels)  # the longest other token that a token starts with
         self.automaton = ahocorasick.Automaton()
@@ -66,28 +68,65 @@ class LatinBpe:
             self.shorter[t] = next((self.ranks[label[:n]] for n in range(len(label) - 1, 0, -1) if label[:n] in self.ranks), -1)
             self.automaton.add_word(label[::-1].decode("latin-1"), t)
         self.automaton.make_automaton()
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
+        self._edges: dict[tuple[int, bool], list | bool] = {}
         self._words: dict[str, bytes] = {}
         self._split = split_pattern()
-        self.cache = ChunkCache(lambda chunks: [self.encode_chunk(c) for c in chunks])
+        self.cache = ChunkCache(lambda chunks: [self.encode_chunk(c) for c in chunks], CHUNK_ENTRIES)
 
     def merged(self, word: bytes) -> list[int]:
         """BPE by its definition: join the two neighbours of the lowest rank, the first of equals, until none join."""
         parts = [word[i:i + 1] for i in range(len(word))]
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.labels)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.labels):
+            rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
                 break
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
-    def neighbours(self, a: int, b: int) -> bool:
-        """Whether BPE leaves token ``b`` right after ``a``."""
-        known = self._pairs.get((a, b))
+    def edge(self, t: int, right: bool) -> list[tuple[bytes, int]] | None:
+        """The parts that stand at one end of a token while it is merged, each with the rank of the merge that ends it.
+
+        None if a merge comes after one of higher rank, so that ranks don't tell when parts meet.
+        """
+        known = self._edges.get((t, right))
         if known is None:
+            label, out = self.labels[t], []
+            parts = [label[i:i + 1] for i in range(len(label))]
+            while len(parts) > 1:
+                rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == NEVER or out and rank < out[-1][1]:
+                    self._edges[t, right] = False
+                    return None
+                if i == (len(parts) - 2 if right else 0):
+                    out.append((parts[-1 if right else 0], rank))
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            known = self._edges[t, right] = [*out, (label, NEVER)]
+        return known or None
+
+    def neighbours(self, a: int, b: int) -> bool:
+        """Whether BPE leaves token ``b`` right after ``a``: no two parts that meet at the border would merge first."""
+        known = self._pairs.get(a << 20 | b)
+        if known is not None:
+            return known
+        left, right = self.edge(a, True), self.edge(b, False)
+        if left and right:
+            known, i, j = True, 0, 0
+            while known:
+                (x, x_ends), (y, y_ends) = left[i], right[j]
+                rank = self.ranks.get(x + y, NEVER)
+                if rank < x_ends and rank <= y_ends and rank < NEVER:  # of equal ranks, the merge further left comes first
+                    known = False
+                elif x_ends == y_ends == NEVER:
+                    break
+                elif x_ends <= y_ends:
+                    i += 1
+                else:
+                    j += 1
+        else:
             known = self.merged(self.labels[a] + self.labels[b]) == [a, b]
-            if len(self._pairs) < PAIR_ENTRIES:
-                self._pairs[a, b] = known
+        if len(self._pairs) < PAIR_ENTRIES:
+            self._pairs[a << 20 | b] = known
         return known
 
     def encode_word(self, word: bytes) -> list[int]:
@@ -99,7 +138,7 @@ class LatinBpe:
         longest = dict(reversed([*self.automaton.iter(word[::-1].decode("latin-1"))]))
         ids, at, dead, last, t = [], 0, set(), -1, longest[n - 1]
         while at < n:
-            while t >= 0 and (at + sizes[t] in dead or last >= 0 and not (pairs.get((last, t)) or self.neighbours(last, t))):
+            while t >= 0 and (at + sizes[t] in dead or last >= 0 and not (pairs.get(last << 20 | t) or self.neighbours(last, t))):
                 t = shorter[t]
             if t < 0:
                 dead.add(at)
@@ -133,6 +172,10 @@ class LatinBpe:
     def decode(self, ids: bytes) -> bytes:
         return b"".join([self.labels[t] for t in np.frombuffer(ids, dtype="<u4").tolist()])
 
+    def digest(self, ids: bytes) -> str:
+        names = self._names
+        return hashlib.sha256(",".join([names[t] for t in np.frombuffer(ids, dtype="<u4").tolist()]).encode()).hexdigest()
+
 
 _LOADED: dict[bytes, LatinBpe] = {}
 
@@ -145,15 +188,23 @@ def latin_bpe(source: str) -> LatinBpe:
     return _LOADED[key]
 
 
-def encode(docs: DataFrame, source: str, text: str = "text", out: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, source: str, text: str = "text", out: str = "ids", decoded: str | None = None, digest: str | None = None) -> DataFrame:
     """Add ``out``: the ids of each whole text, packed as little-endian uint32.
 
     ``source`` is the text of a rank file. A null text is empty and gets no ids. There are
-    no special tokens, so their names are ordinary text. A column already named ``out`` is
-    replaced; all others stay.
+    no special tokens, so their names are ordinary text. On request the same pass adds ``decoded``, the
+    bytes that the ids spell, and ``digest``, the SHA-256 of the ids as decimal numbers with commas
+    between them. Columns already named so are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(source)
-    return map_column(docs, text, {out: "binary"}, lambda: lambda texts: (latin_bpe(shared.value).cache.ids(texts),))
+    kinds = {out: "binary"} | ({decoded: "binary"} if decoded else {}) | ({digest: "string"} if digest else {})
+
+    def run(texts: pa.Array) -> tuple:
+        bpe = latin_bpe(shared.value)
+        ids = bpe.cache.ids(texts)
+        return (ids, *([map(bpe.decode, ids)] if decoded else []), *([map(bpe.digest, ids)] if digest else []))
+
+    return map_column(docs, text, kinds, lambda: run)
 
 
 def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -163,19 +214,9 @@ def decode(coded: DataFrame, source: str, ids: str = "ids", out: str = "decoded"
         [latin_bpe(shared.value).decode(x or b"") for x in rows.to_pylist()],))
 
 
-def with_id_digest(coded: DataFrame, ids: str = "ids", out: str = "ids_sha256") -> DataFrame:
-    """Add ``out``: the SHA-256 of the ids written as decimal numbers with commas between them."""
-
-    def run(rows: pa.Array) -> tuple:
-        return ([hashlib.sha256(",".join(map(str, np.frombuffer(x or b"", dtype="<u4").tolist())).encode()).hexdigest()
-                 for x in rows.to_pylist()],)
-
-    return map_column(coded, ids, {out: "string"}, lambda: run)
-
-
 def multilingual_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with the multilingual ranks and decode it; report counts and digests of ids and bytes."""
     source = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    coded = decode(encode(read(spark, root, "documents").select("doc_id", "text"), source), source)
-    return with_id_digest(coded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
+    coded = encode(read(spark, root, "documents").select("doc_id", "text"), source, decoded="decoded", digest="ids_sha256")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids_sha256",
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
