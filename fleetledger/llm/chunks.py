@@ -3,7 +3,7 @@
 A running text repeats most of its words, and a tokenizer that never joins text
 across "white space, then a visible character" gives each such chunk the same ids
 wherever it stands. ``ChunkCache`` therefore looks chunks up and hands only new
-ones to the encoder. The cache lives as long as the Python worker and is bounded;
+ones to the encoder. The cache lives as long as the worker process and is bounded;
 once full, unknown chunks are still encoded, just not remembered.
 """
 
@@ -25,11 +25,14 @@ _SAFE_CUT = re.compile(r" (?=\S)")
 
 
 def plain_word(chunk: str) -> tuple[str, str, str] | None:
-    """The white space, Latin word and full stop or comma of a chunk that has no more than these."""
+    """The white space, Latin word and full stop or comma of a chunk that has no more than these.
+
+    A dotted capital I is no plain letter: in small letters it is two characters, and tokenizers part them.
+    """
     blank = chunk[:1] if chunk[:1] in (" ", "\n") else ""
     end = chunk[-1:] if chunk[-1:] in (".", ",") else ""
     word = chunk[len(blank):len(chunk) - len(end)]
-    return (blank, word, end) if word.isalpha() and (word.isascii() or max(word) < "ɐ") else None
+    return (blank, word, end) if word.isalpha() and (word.isascii() or max(word) < "ɐ" and "İ" not in word) else None
 
 
 class ChunkCache:

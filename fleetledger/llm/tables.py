@@ -49,7 +49,7 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-#: Bytes of a column that a Python function gets at once, give or take one value.
+#: Bytes of a column that a function gets at once, give or take one value.
 SLICE_BYTES = 2_500_000
 
 

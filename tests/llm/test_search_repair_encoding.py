@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from conftest import data_root
 
-from fleetledger.llm import latin_bpe, shared_search, turn_repair
+from fleetledger.llm import latin_bpe, library_tokens, shared_search, turn_repair
 from fleetledger.llm.tables import read, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -74,6 +74,24 @@ def test_digests_of_documents(spark):
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
 
 
+def test_ids_of_all_scripts_equal_those_of_the_library():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(4)
+    scripts = [(32, 126), (0xA0, 0x24F), (0x250, 0x52F), (0x530, 0x1FFF), (0x2000, 0x2FFF), (0x3000, 0xD7FF), (0xE000, 0xFFFF), (0x10000, 0x1FFFF)]
+    texts = ["İstanbul", "x İİ İ.", "DİYARBAKIR İZMİR"]
+    for _ in range(8_000):
+        own = rng.choice(scripts)
+        texts.append("".join(chr(rng.randint(*(own if rng.random() < 0.7 else rng.choice(scripts[:3])))) + " " * (rng.random() < 0.15)
+                             for _ in range(rng.randint(1, 25))))
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        lib = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        lib.no_truncation()
+        lib.no_padding()
+        got = [np.frombuffer(x, dtype="<u4").tolist() for x in library_tokens.encoder(tokenizer_file(name)).ids(pa.array(texts))]
+        assert got == [e.ids for e in lib.encode_batch(texts, add_special_tokens=False)]
+
+
 # ---------------------------------------------------------------- shared search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
