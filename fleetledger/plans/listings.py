@@ -20,7 +20,7 @@ from fleetledger.operators.quantiles import join_on_keys, lower_median_of_counts
 from fleetledger.sources import TableSource
 from fleetledger.sources.pages import pages_in_range
 
-# The page parser travels to the Python workers by value, so executors need
+# The page parser travels to the workers by value, so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(microdata)
 

@@ -1,5 +1,5 @@
 """Car listings: the page parser on hand-made pages, and the offer statistics
-against plain-Python versions computed from the extracted rows."""
+against plain versions computed from the extracted rows."""
 
 from __future__ import annotations
 
