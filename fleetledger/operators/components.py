@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.session import new_run_dir
+from fleetledger.sinks import stored
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    path = new_run_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, "components")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

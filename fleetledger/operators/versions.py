@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,17 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
             .select(*df.columns))
 
 
+def version_spans(df: DataFrame, key: str, posted: str, order: Sequence[str]) -> DataFrame:
+    """Every version of each ``key`` that was the latest for a while, with ``superseded`` = when the next one was posted.
+
+    The latest version of a key at any time t is the one row with ``posted <= t`` and ``superseded``
+    NULL or later than t. So one pass answers for any number of times. ``order`` settles versions
+    posted at the same time; of these, and of copies, one row is left before the keys are sorted.
+    """
+    kept = latest_per_key(df, [key, posted], order)
+    return kept.withColumn("superseded", F.lead(posted).over(Window.partitionBy(key).orderBy(posted)))
+
+
 def latest_in_selection(df: DataFrame, selected: Column, key: str, order: Sequence[str]) -> DataFrame:
     """Current versions of ``df`` (latest ``order`` per ``key``) that satisfy ``selected``.
 

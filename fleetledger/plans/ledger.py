@@ -9,7 +9,7 @@ reorder and prune; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,50 +72,66 @@ def order_wagons(orders: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
                          "order_id", "wagon_no", "work_orders")
 
 
+def lookup_join(lines: DataFrame, lookup: DataFrame, key: str, gap: Column) -> DataFrame:
+    """Left join of ``lookup`` for the lines with a ``gap``; the others pass with NULLs.
+
+    Most lines have no gap, and one busy key may hold a large share of them. They are dealt by
+    line number instead of by key, so no task gets all lines of a key, or all lines without one.
+    """
+    needed = gap & F.col(key).isNotNull()
+    side = lookup.select(F.col(key).alias("_key"), F.lit(0).alias("_spread"), *[c for c in lookup.columns if c != key])
+    return (lines.withColumns({"_key": F.when(needed, F.col(key)),
+                               "_spread": F.when(needed, 0).otherwise(F.hash("line_id"))})
+            .join(side, ["_key", "_spread"], "left").drop("_key", "_spread"))
+
+
 def backfill_wagon(lines: DataFrame, orders: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """A missing wagon is taken from the line's work order; a present one is never replaced."""
-    o = order_wagons(orders, cfg).withColumnRenamed("wagon_no", "_ow").withColumnRenamed(
-        "wagon_no__conflict", "_ow__conflict")
-    return (lines.join(o, "order_id", "left")
+    o = order_wagons(orders, cfg).withColumnsRenamed({"wagon_no": "_ow", "wagon_no__conflict": "_ow__conflict"})
+    return (lookup_join(lines, o, "order_id", F.col("wagon_no").isNull())
             .withColumn("wagon_no", F.coalesce(F.col("wagon_no"), checked("_ow", "work_orders", "order_id", "wagon_no")))
             .drop("_ow", "_ow__conflict"))
 
 
-def wagon_types(master: DataFrame, types: DataFrame) -> DataFrame:
-    """wagon_no -> master type name and that name's code from the type sheet."""
-    mt = unique_lookup(master, "wagon_no", "wagon_type", "wagon_master")
-    codes = unique_lookup(types, "wagon_type", "wagon_type_code", "type_lookup")
-    return (mt.join(codes, "wagon_type", "left")
-            .select("wagon_no", F.col("wagon_type").alias("_mt"), F.col("wagon_type__conflict").alias("_mt__conflict"),
-                    F.col("wagon_type_code").alias("_mc"),
-                    F.col("wagon_type_code__conflict").alias("_mc__conflict"), F.col("wagon_type").alias("_mtk")))
+def master_values(master: DataFrame, types: DataFrame) -> DataFrame:
+    """wagon_no -> type name, that name's code from the type sheet, and contract, each with its conflict flag."""
+    per_wagon = master.groupBy("wagon_no").agg(
+        F.min("wagon_type").alias("_mt"), (F.min("wagon_type") != F.max("wagon_type")).alias("_mt__conflict"),
+        F.min("contract_no").alias("_mk"), (F.min("contract_no") != F.max("contract_no")).alias("_mk__conflict"))
+    codes = unique_lookup(types, "wagon_type", "wagon_type_code", "type_lookup").withColumnsRenamed(
+        {"wagon_type": "_mt", "wagon_type_code": "_mc", "wagon_type_code__conflict": "_mc__conflict"})
+    return per_wagon.join(codes, "_mt", "left")
 
 
 def backfill_type(lines: DataFrame, master: DataFrame, types: DataFrame) -> DataFrame:
-    """Type name and code are filled independently from the wagon's master type."""
-    wt = wagon_types(master, types)
-    return (lines.join(wt, "wagon_no", "left")
-            .withColumn("wagon_type", F.coalesce(F.col("wagon_type"), checked("_mt", "wagon_master", "wagon_no", "wagon_type")))
-            .withColumn("wagon_type_code",
-                        F.coalesce(F.col("wagon_type_code"),
-                                   F.when(checked("_mt", "wagon_master", "wagon_no", "wagon_type").isNotNull(),
-                                          checked("_mc", "type_lookup", "_mtk", "wagon_type_code"))))
-            .drop("_mt", "_mt__conflict", "_mc", "_mc__conflict", "_mtk"))
-
-
-def backfill_contract(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """Type name and code are filled independently from the wagon's master type.
+
+    The master's contract (``_mk``) comes along for ``backfill_contract``, so the wagon is looked up once.
+    """
+    gap = F.col("wagon_type").isNull() | F.col("wagon_type_code").isNull() | F.col("contract_no").isNull()
+    master_type = checked("_mt", "wagon_master", "wagon_no", "wagon_type")
+    return (lookup_join(lines, master_values(master, types), "wagon_no", gap)
+            .withColumns({"wagon_type": F.coalesce(F.col("wagon_type"), master_type),
+                          "wagon_type_code": F.coalesce(F.col("wagon_type_code"), F.when(
+                              master_type.isNotNull(), checked("_mc", "type_lookup", "_mt", "wagon_type_code")))})
+            .drop("_mt", "_mt__conflict", "_mc", "_mc__conflict"))
+
+
+def backfill_contract(lines: DataFrame) -> DataFrame:
     """A missing contract comes from the wagon master, else it is 0."""
-    mc = unique_lookup(master, "wagon_no", "contract_no", "wagon_master").select(
-        "wagon_no", F.col("contract_no").alias("_mc"), F.col("contract_no__conflict").alias("_mc__conflict"))
-    return (lines.join(mc, "wagon_no", "left")
-            .withColumn("contract_no", F.coalesce(F.col("contract_no"), checked("_mc", "wagon_master", "wagon_no", "contract_no"),
-                                                  F.lit(0).cast("long")))
-            .drop("_mc", "_mc__conflict"))
+    return (lines.withColumn("contract_no", F.coalesce(F.col("contract_no"), checked("_mk", "wagon_master", "wagon_no", "contract_no"),
+                                                       F.lit(0).cast("long")))
+            .drop("_mk", "_mk__conflict"))
+
+
+def is_leased(cfg: ReportConfig = DEFAULT) -> Column:
+    """Whether the owner on the document date is a lessor, not the own fleet; never NULL."""
+    return F.col("owner").isNotNull() & ~F.col("owner").isin("0", cfg.own_name)
 
 
 def leased_only(enriched: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Lines whose owner on the document date is a lessor, not the own fleet."""
-    return enriched.where(F.col("owner").isNotNull() & ~F.col("owner").isin("0", cfg.own_name))
+    return enriched.where(is_leased(cfg))
 
 
 @dataclass
@@ -136,23 +152,35 @@ class Enrichment:
     leased: DataFrame
 
 
-def enrich(tables: TableSource, cfg: ReportConfig = DEFAULT, selection: Column | None = None) -> Enrichment:
-    """Build the enrichment plan for the lines of ``selection`` (default: the run's period)."""
+def with_dates(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add document year and month and the wagon-month key, and return the enriched columns and those to ``keep``."""
+    return lines.withColumns({"doc_year": F.year("doc_date"), "doc_month": F.month("doc_date"),
+                              "wagon_month_key": wagon_month_key(F.col("wagon_no"), F.col("doc_date"))}).select(*ENRICHED_COLUMNS, *keep)
+
+
+def enrich(tables: TableSource, cfg: ReportConfig = DEFAULT, selection: Column | None = None,
+           watch: Callable[[str, DataFrame], DataFrame] = lambda step, df: df) -> Enrichment:
+    """Build the enrichment plan for the lines of ``selection`` (default: the run's period).
+
+    ``watch`` may wrap the lines behind each step, to count them while they pass.
+    """
     raw = tables.ledger_lines
-    scanned = scan_lines(raw, period_predicate(cfg) if selection is None else selection)
-    repair = repair_work(scanned, cfg)
-    wagon_filled = backfill_wagon(repair, tables.work_orders, cfg)
-    type_filled = backfill_type(wagon_filled, tables.wagon_master, tables.type_lookup)
-    backfilled = backfill_contract(type_filled, tables.wagon_master)
+    scanned = watch("scanned", scan_lines(raw, period_predicate(cfg) if selection is None else selection))
+    return enrich_lines(raw, scanned, tables, cfg, watch)
+
+
+def enrich_lines(raw: DataFrame, scanned: DataFrame, tables: TableSource, cfg: ReportConfig = DEFAULT,
+                 watch: Callable[[str, DataFrame], DataFrame] = lambda step, df: df, keep: Sequence[str] = ()) -> Enrichment:
+    """The enrichment plan of ``scanned``, versions of lines of ``raw``; its own columns to ``keep`` stay."""
+    repair = watch("repair", repair_work(scanned, cfg))
+    wagon_filled = watch("wagon_filled", backfill_wagon(repair, tables.work_orders, cfg))
+    type_filled = watch("type_filled", backfill_type(wagon_filled, tables.wagon_master, tables.type_lookup))
+    backfilled = watch("backfilled", backfill_contract(type_filled))
     history = lease_history(*tables.lease_snapshot)
     probes = probes_of(backfilled)
     owners = owner_as_of(probes, history, cfg)
     owner_attached = attach_owner(backfilled, owners, cfg)
-    enriched = (owner_attached
-                .withColumn("doc_year", F.year("doc_date"))
-                .withColumn("doc_month", F.month("doc_date"))
-                .withColumn("wagon_month_key", wagon_month_key(F.col("wagon_no"), F.col("doc_date")))
-                .select(*ENRICHED_COLUMNS))
+    enriched = with_dates(owner_attached, keep)
     return Enrichment(raw, scanned, repair, wagon_filled, type_filled, backfilled, history, probes, owners,
                       owner_attached, enriched, leased_only(enriched, cfg))
 

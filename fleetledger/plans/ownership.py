@@ -9,6 +9,13 @@ no owner, which is a different outcome and must stay visible.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +24,10 @@ from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.functions import owner_alias
 from fleetledger.sources import TableSource
 
+# Days are counted from here while leases are swept.
+EPOCH = dt.date(1000, 1, 1)
+FOREVER = 1 << 30
+
 
 def lease_history(act_wagons: DataFrame, contracts: DataFrame, partners: DataFrame) -> DataFrame:
     """Distinct act-wagon rows with their contract's partner and bounds and the
@@ -149,29 +160,62 @@ def owner_from_changelog(probes: DataFrame, intervals: DataFrame, partners: Data
 
 # ---------------------------------------------------------------- spells, overlaps, snapshot
 
-def owner_spells(history: DataFrame, start, end, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def _swept(leases: Iterator[tuple]) -> Iterator[tuple]:
+    """(wagon, owner, contract, first day, last day) of the leases that decide, in order of days.
+
+    ``leases`` are (wagon, first day, last day, rank, owner, contract), sorted by wagon and first day, with days as numbers
+    and the lease of the smallest rank deciding. Only leases that may still decide are held.
+    """
+    spell = None  # the open run: wagon, owner, contract, first day, day behind it
+    for wagon, own in groupby(leases, key=itemgetter(0)):
+        held: list[tuple] = []
+        day = 0
+        for _, first, last, *lease in chain(own, [(wagon, FOREVER, FOREVER, (), None, None)]):
+            while held and day < first:
+                _, owner, contract, end = held[0]
+                if end < day:
+                    heappop(held)
+                    continue
+                stop = min(end + 1, first)
+                if spell and spell[:3] == (wagon, owner, contract) and spell[4] == day:
+                    spell = *spell[:4], stop
+                else:
+                    if spell:
+                        yield *spell[:4], spell[4] - 1
+                    spell = wagon, owner, contract, day, stop
+                day = stop
+            day = first
+            heappush(held, (*lease, last))
+    if spell:
+        yield *spell[:4], spell[4] - 1
+
+
+def owner_spells(history: DataFrame, start: dt.date, end: dt.date, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Maximal day ranges in [start, end] with the same resolved owner and contract per wagon.
 
-    Each qualifying contract expands to the days it covers inside the window
-    (at most the window length per row, so the fan-out is bounded); the best
-    contract per (wagon, day) is an aggregate; runs of consecutive days are
-    islands found by ``day - row_number``, partitioned by (wagon, owner,
-    contract), so no partition is larger than the window.
+    The leases of a wagon pass in order of their first day, and the owner is worked out only where
+    a lease begins or ends, so the cost does not depend on how long leases run. A wagon's leases pass
+    through one task, which holds those that are still running.
     """
     q = qualifying(history, cfg)
-    lo = F.greatest(F.col("valid_from"), F.lit(start))
-    hi = F.least(F.col("valid_to"), F.lit(end))
-    days = (q.where(lo <= hi)
-            .select("wagon_no", "contract_id", "act_id", "partner_id", "begin_date", "end_date", "short_name",
-                    F.explode(F.sequence(lo, hi)).alias("day")))
-    best = (days.groupBy("wagon_no", "day").agg(F.max(_rank_key()).alias("_b"))
-            .select("wagon_no", "day", F.col("_b.contract_id").alias("contract_id"),
-                    F.coalesce(F.col("_b.short_name"), F.lit(cfg.default_owner)).alias("owner")))
-    w = Window.partitionBy("wagon_no", "owner", "contract_id").orderBy("day")
-    islands = best.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(w)))
-    return (islands.groupBy("wagon_no", "owner", "contract_id", "_island")
-            .agg(F.min("day").alias("spell_start"), F.max("day").alias("spell_end"))
-            .select("wagon_no", "owner", "contract_id", "spell_start", "spell_end"))
+    day = lambda c: F.datediff(c, F.lit(EPOCH))
+    number = lambda c: (-F.coalesce(F.col(c), F.lit(-1 << 62))).alias(c)
+    rank = F.struct(F.col("begin_date").isNotNull().alias("dated"), (-F.coalesce(day("begin_date"), F.lit(0))).alias("begin"),
+                    number("contract_id"), number("act_id"))
+    leases = (q.select("wagon_no", day(F.greatest("valid_from", F.lit(start))).alias("first"), day(F.least("valid_to", F.lit(end))).alias("last"),
+                       rank.alias("rank"), F.coalesce("short_name", F.lit(cfg.default_owner)).alias("owner"), "contract_id")
+              .where("first <= last").repartition("wagon_no").sortWithinPartitions("wagon_no", "first"))
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((w, a, b, tuple(r.values()), o, c) for x in batches for w, a, b, r, o, c in zip(*(col.to_pylist() for col in x.columns)))
+        swept = _swept(rows)
+        while some := list(islice(swept, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), (pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int32()))],
+                                             names=["wagon_no", "owner", "contract_id", "first", "last"])
+
+    spells = leases.mapInArrow(sweep, "wagon_no bigint, owner string, contract_id bigint, first int, last int")
+    date = lambda c: F.date_add(F.lit(EPOCH), F.col(c))
+    return spells.select("wagon_no", "owner", "contract_id", date("first").alias("spell_start"), date("last").alias("spell_end"))
 
 
 def contract_overlaps(history: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -223,8 +267,6 @@ def changelog_intervals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_spells_job(spark: SparkSession, root: str) -> DataFrame:
     """Owner spells of every leased wagon over 2019-2022."""
-    import datetime as dt
-
     return owner_spells(lease_history_job(spark, root), dt.date(2019, 1, 1), dt.date(2022, 12, 31))
 
 
@@ -235,8 +277,6 @@ def contract_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_owner_snapshot_job(spark: SparkSession, root: str, on_date=None) -> DataFrame:
     """Owner of every known wagon on ``on_date`` (default 2022-06-30)."""
-    import datetime as dt
-
     t = TableSource(spark, root)
     wagons = t.wagon_master.select("wagon_no").unionByName(t.lease_act_wagons.select("wagon_no"))
     return fleet_owner_snapshot(wagons, lease_history(*t.lease_snapshot), on_date or dt.date(2022, 6, 30))

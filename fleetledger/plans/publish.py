@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.config import DEFAULT, MONTH_NAMES, PERIOD_LABEL_SUFFIX, ReportConfig
-from fleetledger.functions import period_label, wagon_month_key
-from fleetledger.plans.ledger import ENRICHED_COLUMNS, Enrichment, enrich, leased_only
+from fleetledger.functions import period_label
+from fleetledger.plans.ledger import enrich, leased_only, with_dates
 from fleetledger.plans.ownership import attach_owner, owner_as_of, probes_of
 from fleetledger.plans.reports import PeriodReport, classify
 from fleetledger.session import work_dir
@@ -84,14 +84,7 @@ def staged_enrichment(spark: SparkSession, root: str, cfg: ReportConfig = DEFAUL
     if stop_after == "owners":
         return None
 
-    def build_enriched() -> DataFrame:
-        return (attach_owner(backfilled, owners, cfg)
-                .withColumn("doc_year", F.year("doc_date"))
-                .withColumn("doc_month", F.month("doc_date"))
-                .withColumn("wagon_month_key", wagon_month_key(F.col("wagon_no"), F.col("doc_date")))
-                .select(*ENRICHED_COLUMNS))
-
-    enriched = store.get_or_build("enriched", build_enriched)
+    enriched = store.get_or_build("enriched", lambda: with_dates(attach_owner(backfilled, owners, cfg)))
     return None if stop_after == "enriched" else _cast(enriched, plan.enriched)
 
 
@@ -157,14 +150,7 @@ REPORT_TABLES = (
 
 def _staged_report(spark: SparkSession, root: str, cfg: ReportConfig, stage_root: str | None) -> PeriodReport:
     """A period report whose enrichment is the staged table, not a fresh plan."""
-    report = PeriodReport(spark, root, cfg)
-    enriched = staged_enrichment(spark, root, cfg, stage_root)
-    e = report.enrichment
-    report.enrichment = Enrichment(e.raw, e.scanned, e.repair, e.wagon_filled, e.type_filled, e.backfilled,
-                                   e.history, e.probes, e.owners, e.owner_attached, enriched,
-                                   leased_only(enriched, cfg))
-    report._classified_leased = None
-    return report
+    return PeriodReport(spark, root, cfg, leased=leased_only(staged_enrichment(spark, root, cfg, stage_root), cfg))
 
 
 def report_tables(report: PeriodReport) -> dict[str, DataFrame]:
@@ -214,7 +200,6 @@ def monthly_report_run(spark: SparkSession, root: str, cfg: ReportConfig = DEFAU
         path, df = f"{out}/{name}", df.withColumn("period_name", label)
         overwrite_period(df, path, y, m)
         written.append((name, path, _published_period(df, path, cfg)))
-    report.release()
     rows = []
     for name, path, back in written:
         rows.append(back.groupBy().agg(F.count(F.lit(1)).alias("rows"))

@@ -7,7 +7,8 @@ come from their own global aggregates, so they exist on empty input.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from fleetledger.operators.totals import (conditional_sum, crosstab_measures, mo
                                           with_total, zero)
 from fleetledger.plans.ledger import ENRICHMENT_CTES as _ENRICHMENT_CTES
 from fleetledger.plans.ledger import Enrichment, all_periods_predicate, enrich
+from fleetledger.sinks import stored
 from fleetledger.sources import TableSource
 
 CLASSES = ("receipt", "planned", "current", "prep")
@@ -97,14 +99,15 @@ def summary_population(classified_leased: DataFrame, cfg: ReportConfig = DEFAULT
         & ((F.col("cost_class") == "receipt") | not_uninvoiced(cfg)))
 
 
-def _summary_aggs() -> dict[str, Column]:
+def summary_sums(amount: str = "amount") -> dict[str, Column]:
+    """The sums behind the summary measures, each NULL where no line takes part."""
     cls, wt = F.col("cost_class"), F.col("work_type")
     return {
-        "prep": conditional_sum("amount", cls == "prep"),
-        "current_writeoff": conditional_sum("amount", cls == "current"),
-        "current_receipt": conditional_sum("amount", (cls == "receipt") & (wt == 114)),
-        "planned_writeoff": conditional_sum("amount", cls == "planned"),
-        "planned_receipt": conditional_sum("amount", (cls == "receipt") & (wt == 111)),
+        "prep": conditional_sum(amount, cls == "prep"),
+        "current_writeoff": conditional_sum(amount, cls == "current"),
+        "current_receipt": conditional_sum(amount, (cls == "receipt") & (wt == 114)),
+        "planned_writeoff": conditional_sum(amount, cls == "planned"),
+        "planned_receipt": conditional_sum(amount, (cls == "receipt") & (wt == 111)),
     }
 
 
@@ -119,14 +122,14 @@ def _derive_summary(df: DataFrame) -> DataFrame:
 
 def summarise(population: DataFrame, keys: list[str]) -> DataFrame:
     """The nine summary measures per ``keys``; absent parts count 0."""
-    aggs = _summary_aggs()
+    aggs = summary_sums()
     detail = population.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
     return _derive_summary(detail).select(*keys, *SUMMARY_MEASURES)
 
 
 def summary_with_total(population: DataFrame, keys: list[str]) -> DataFrame:
     detail = summarise(population, keys)
-    total = _derive_summary(population.agg(*[e.alias(n) for n, e in _summary_aggs().items()]))
+    total = _derive_summary(population.agg(*[e.alias(n) for n, e in summary_sums().items()]))
     for k in keys:
         total = total.withColumn(k, F.lit(None).cast("string"))
     return with_total(detail, total.select(*keys, *SUMMARY_MEASURES))
@@ -162,7 +165,7 @@ def focus_lessor(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
 
 def _year_filter(df: DataFrame, year: int | None) -> DataFrame:
-    return df if year is None else df.where(F.year("doc_date") == year)
+    return df if year is None else df.where(F.col("doc_year") == year)
 
 
 def lessor_wagon_totals(focus_classified: DataFrame, year: int | None = None,
@@ -311,38 +314,45 @@ def statement(parts: dict[str, DataFrame], rows: list[tuple[int, str, str]], sca
 
 # ---------------------------------------------------------------- report context
 
+#: What the report tables divide leased cost by, or filter it by.
+FACT_KEYS = ["fiscal_year", "fiscal_period", "doc_year", "cost_class", "wagon_type", "owner", "contract_no", "wagon_no",
+             "work_type", "account_name", "report_item"]
+
+
+def cost_facts(leased: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Classified leased cost summed by ``FACT_KEYS``: ``amount``, and ``lines`` that it comes from.
+
+    Account and item texts stay only where a report rule asks for them, so they don't part rows for nothing.
+    """
+    only = lambda column, texts: F.when(F.col(column).isin(*texts), F.col(column))
+    return (classify(leased, cfg).where(F.col("cost_class").isNotNull())
+            .withColumns({"account_name": only("account_name", [cfg.uninvoiced]),
+                          "report_item": only("report_item", cfg.lessor_excluded_items)})
+            .groupBy(*FACT_KEYS).agg(money(F.sum("amount")).alias("amount"), F.count(F.lit(1)).alias("lines")))
+
+
 class PeriodReport:
-    """The report tables of one run, sharing one enrichment plan."""
+    """The report tables of one run, all built from one stored table of cost facts."""
 
-    def __init__(self, spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT, selection: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT, selection: Column | None = None,
+                 leased: DataFrame | None = None):
         self.spark, self.root, self.cfg = spark, root, cfg
         self.tables = TableSource(spark, root)
         self.enrichment: Enrichment = enrich(self.tables, cfg, selection)
-        self._classified_leased: DataFrame | None = None
+        self._leased = self.enrichment.leased if leased is None else leased
 
     @property
     def classified(self) -> DataFrame:
         return classify(self.enrichment.enriched, self.cfg)
 
-    @property
+    @cached_property
     def classified_leased(self) -> DataFrame:
-        """The leased lines with their class, computed once per report.
+        """The cost facts of the leased lines, written once to the work folder.
 
-        Every report table reads a different slice of these lines; without a
-        shared copy each slice would scan and enrich the ledger again. The copy
-        is kept in memory and spilled to disk, and a lost block is recomputed
-        from the plan.
+        Every report table reads another slice of them. They are far fewer than the lines,
+        and reading them back spares each slice the ledger scan and the enrichment.
         """
-        if self._classified_leased is None:
-            self._classified_leased = (classify(self.enrichment.leased, self.cfg)
-                                       .persist(StorageLevel.MEMORY_AND_DISK))
-        return self._classified_leased
-
-    def release(self) -> None:
-        """Drop the shared copy of the classified lines once the report tables are written."""
-        if self._classified_leased is not None:
-            self._classified_leased.unpersist()
-            self._classified_leased = None
+        return stored(cost_facts(self._leased, self.cfg), "cost-facts")
 
     @property
     def labelled(self) -> DataFrame:
@@ -501,11 +511,11 @@ def lessor_year_statement_reconciled(spark: SparkSession, root: str, cfg: Report
     """
     r = PeriodReport(spark, root, cfg)
     group = r.summary_labelled.where(F.col("report_owner") == cfg.group_name)
-    in_year = group.where(F.year("doc_date") == cfg.focus_year)
+    in_year = _year_filter(group, cfg.focus_year)
     withdrawn = in_year.join(watchlist_wagons(r.tables.watchlist), "wagon_no", "left_semi")
 
     def scope(df: DataFrame) -> DataFrame:
-        return _derive_summary(df.agg(*[e.alias(n) for n, e in _summary_aggs().items()])).select(
+        return _derive_summary(df.agg(*[e.alias(n) for n, e in summary_sums().items()])).select(
             *STATEMENT_MEASURES)
 
     return statement({"G": scope(group), "Y": scope(in_year), "V": scope(withdrawn)}, _year_rows(cfg))
@@ -567,7 +577,7 @@ def wagon_cost_top10(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT
     r = PeriodReport(spark, root, cfg, all_periods_predicate(cfg))
     lines = r.classified_leased.where(F.col("cost_class").isNotNull() & F.col("wagon_no").isNotNull())
     per_wagon = lines.groupBy("fiscal_year", "fiscal_period", "wagon_no").agg(
-        money(F.sum("amount")).alias("cost"), F.count(F.lit(1)).alias("lines"))
+        money(F.sum("amount")).alias("cost"), F.sum("lines").alias("lines"))
     w = Window.partitionBy("fiscal_year", "fiscal_period").orderBy(F.col("cost").desc_nulls_last(), "wagon_no")
     return (per_wagon.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
             .select("fiscal_year", "fiscal_period", "rank", "wagon_no", "cost", "lines"))

@@ -20,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetledger.session import new_run_dir
+
 COMMIT_FILE = "_COMMITTED"
 APPLIED_FILE = "_APPLIED"
 
@@ -125,6 +127,16 @@ class StageStore:
         return done if done is not None else self.write(name, build())
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    Later steps then start from committed files, whatever happens to the executors that made them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_period(df: DataFrame, table: str, year: int, period: int,
                      partition_by: Sequence[str] = ()) -> None:
     """Replace the ``year``/``period`` partition of ``table`` with ``df``.
