@@ -8,7 +8,7 @@ change.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Ledger accounts of each cost class, in the order the rules list them.
 RECEIPT_ACCOUNTS = (9110302100, 9110303100)
@@ -92,6 +92,11 @@ MONTH_NAMES = (
 )
 PERIOD_LABEL_SUFFIX = "привлеченные"
 
+# Names of the printed sheets: receipts, one for each write-off class, and the wagons to withdraw.
+SHEET_RECEIPTS = "Оприход"
+SHEET_CLASSES = {"current": "ТР-2", "planned": "ПЛР", "prep": "ППВ"}
+SHEET_WATCHLIST = "Вагоны ВТБЛ"
+
 # Statement row labels.
 LABEL_EXTENDED = "Пролонгированная аренда"
 LABEL_WITHDRAWN = "Вагоны к выводу"
@@ -135,7 +140,6 @@ class ReportConfig:
     min_order_date: dt.date = MIN_ORDER_DATE
     with_work_centres: bool = False
     reconciled: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def period(self) -> tuple[int, int]:

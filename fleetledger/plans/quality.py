@@ -61,27 +61,6 @@ def lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def row_audit(e: Enrichment) -> DataFrame:
-    """Rows entering and leaving each step of an enrichment."""
-    steps = [("period_scan", e.raw, e.scanned), ("work_type_filter", e.scanned, e.repair),
-             ("wagon_backfill", e.repair, e.wagon_filled), ("type_backfill", e.wagon_filled, e.type_filled),
-             ("contract_backfill", e.type_filled, e.backfilled), ("owner_attach", e.backfilled, e.owner_attached),
-             ("leased_filter", e.enriched, e.leased)]
-    out = None
-    for n, (step, a, b) in enumerate(steps, start=1):
-        counts = a.agg(F.count(F.lit(1)).alias("rows_in")).unionByName(
-            b.agg(F.count(F.lit(1)).alias("rows_out")), allowMissingColumns=True)
-        row = counts.agg(F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out")).select(
-            F.lit(n).cast("int").alias("step_no"), F.lit(step).alias("step"), "rows_in", "rows_out")
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def enrichment_row_audit(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Row counts before and after each join and filter of the period enrichment."""
-    return row_audit(enrich(TableSource(spark, root), cfg))
-
-
 def duplicate_ledger_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line numbers extracted more than once: copies, distinct versions and amounts, current amount.
 
@@ -114,11 +93,6 @@ def validate_lines(backfilled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantine, backfilled.where(~broken)
 
 
-def ledger_validation(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Quarantine rows of the period's backfilled lines, one per line and broken rule."""
-    return validate_lines(enrich(TableSource(spark, root), cfg).backfilled)[0]
-
-
 def _outcomes(e: Enrichment, cfg: ReportConfig) -> DataFrame:
     known = e.history.select("wagon_no").distinct().withColumn("_known", F.lit(True))
     return (e.enriched.join(known, "wagon_no", "left")
@@ -145,11 +119,6 @@ def uncovered_lines(enriched: DataFrame) -> DataFrame:
             .select("line_id", "wagon_no", "doc_date", "order_id", "contract_no", "amount", "reason"))
 
 
-def uncovered_cost_lines(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The period's lines whose owner could not be resolved, quarantined with the reason."""
-    return uncovered_lines(enrich(TableSource(spark, root), cfg).enriched)
-
-
 def owner_from_changelog_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Owner of every probe of the period taken from the owner change log."""
     t = TableSource(spark, root)

@@ -402,6 +402,24 @@ class PeriodReport:
                  "V": wt.where(F.col("scope") == "focus_year")}
         return statement(parts, _year_rows(self.cfg))
 
+    def reconciled_year_statement(self) -> DataFrame:
+        """The focus-year reconciliation with one population throughout.
+
+        Every figure comes from the summary population of the lessor group
+        (reporting owner equal to the group name), so the rows add up: the focus
+        year's sums include planned receipts, the withdrawn row is the focus-year
+        cost of watchlist wagons, and the earlier-years row is what the group
+        spent on documents dated in other years.
+        """
+        group = self.summary_labelled.where(F.col("report_owner") == self.cfg.group_name)
+        in_year = _year_filter(group, self.cfg.focus_year)
+        withdrawn = in_year.join(watchlist_wagons(self.tables.watchlist), "wagon_no", "left_semi")
+
+        def scope(df: DataFrame) -> DataFrame:
+            return _derive_summary(df.agg(*[e.alias(n) for n, e in summary_sums().items()])).select(*STATEMENT_MEASURES)
+
+        return statement({"G": scope(group), "Y": scope(in_year), "V": scope(withdrawn)}, _year_rows(self.cfg))
+
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
@@ -501,24 +519,8 @@ def lessor_year_statement(spark: SparkSession, root: str, cfg: ReportConfig = DE
 
 
 def lessor_year_statement_reconciled(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The focus-year reconciliation with one population throughout.
-
-    Every figure comes from the summary population of the lessor group
-    (reporting owner equal to the group name), so the rows add up: the focus
-    year's sums include planned receipts, the withdrawn row is the focus-year
-    cost of watchlist wagons, and the earlier-years row is what the group
-    spent on documents dated in other years.
-    """
-    r = PeriodReport(spark, root, cfg)
-    group = r.summary_labelled.where(F.col("report_owner") == cfg.group_name)
-    in_year = _year_filter(group, cfg.focus_year)
-    withdrawn = in_year.join(watchlist_wagons(r.tables.watchlist), "wagon_no", "left_semi")
-
-    def scope(df: DataFrame) -> DataFrame:
-        return _derive_summary(df.agg(*[e.alias(n) for n, e in summary_sums().items()])).select(
-            *STATEMENT_MEASURES)
-
-    return statement({"G": scope(group), "Y": scope(in_year), "V": scope(withdrawn)}, _year_rows(cfg))
+    """The focus-year reconciliation with one population throughout."""
+    return PeriodReport(spark, root, cfg).reconciled_year_statement()
 
 
 # ---------------------------------------------------------------- every period at once

@@ -5,6 +5,7 @@ same rows as a clean run."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -12,7 +13,8 @@ from conftest import data_root
 from helpers import rows_of
 
 from fleetledger.config import DEFAULT
-from fleetledger.plans import ledger, publish, reports
+from fleetledger.operators.numbering import numbered_rows
+from fleetledger.plans import extracts, ledger, publish, reports
 from fleetledger.sinks import COMMIT_FILE, StageStore
 
 SCALE = "sf0.01"
@@ -123,3 +125,59 @@ def test_monthly_run_publishes_every_report(spark, tmp_path):
     statement = publish.read_partitioned(spark, f"{out}/lessor_year_statement")
     want = reports.lessor_year_statement(spark, root)
     assert rows_of(statement, want.columns) == rows_of(want)
+
+
+def test_leased_costs_keep_every_leased_line_and_other_periods(spark, tmp_path):
+    root, table = data_root(SCALE), str(tmp_path / "mart")
+    publish.leased_cost_mart(spark, root, DEFAULT.with_period(2022, 5), table)
+    may = rows_of(publish.read_partitioned(spark, table), publish.MART_COLUMNS)
+    for _ in range(2):
+        got = publish.leased_cost_mart(spark, root, table=table)
+        shared = [c for c in publish.MART_COLUMNS[:11]]
+        assert rows_of(got, shared) == rows_of(ledger.leased_ledger(spark, root), shared)
+    assert rows_of(publish.read_partitioned(spark, table).where("fiscal_period = 5"), publish.MART_COLUMNS) == may
+    centres = extracts.ledger_work_centres(spark, root).join(got.select("line_id"), "line_id")
+    columns = ["line_id", "work_centre", "work_centre_name"]
+    assert rows_of(got, columns) == rows_of(centres, columns)
+    assert got.where("cost_class is null").count() > 0
+
+
+def test_sheets_are_stored_in_report_order(spark, tmp_path):
+    root, table = data_root(SCALE), str(tmp_path / "sheets")
+    rows = publish.report_sheets(spark, root, table=table).collect()
+    sheets: dict = {}
+    for r in sorted(rows, key=lambda r: (r.sheet, r.row_no)):
+        sheets.setdefault(r.sheet, []).append(r)
+    want = {"2022 июнь привлеченные": (reports.cost_summary(spark, root), ["report_type", "report_owner"]),
+            "Оприход": (reports.receipt_crosstab_job(spark, root), ["wagon_type", "owner", "contract_no"])}
+    classes = reports.class_totals_job(spark, root)
+    want |= {name: (classes.where(f"cost_class = '{kind}'"), ["wagon_type", "owner", "contract_no"])
+             for name, kind in (("ТР-2", "current"), ("ПЛР", "planned"), ("ППВ", "prep"))}
+    assert set(sheets) == {*want, "Вагоны ВТБЛ"}
+    for name, (df, keys) in want.items():
+        amount = "total" if "total" in df.columns else "amount"
+        expected = sorted(([r[k] for k in keys], r[amount]) for r in df.collect() if not r.is_total)
+        assert [([r[k] for k in keys], r.amount) for r in sheets[name][:-1]] == expected
+        assert sheets[name][-1].is_total and [r.row_no for r in sheets[name]] == list(range(1, len(expected) + 2))
+    first_row = {r.wagon_no: r.src_row for r in spark.read.parquet(f"{root}/watchlist.parquet").where("wagon_no is not null")
+                 .groupBy("wagon_no").agg({"src_row": "min"}).toDF("wagon_no", "src_row").collect()}
+    costs = {r.wagon_no: r.total for r in reports.watchlist_costs_reconciled(spark, root).collect()}
+    assert [(r.wagon_no, r.amount) for r in sheets["Вагоны ВТБЛ"]] == [(w, costs[w]) for w in sorted(first_row, key=first_row.get)]
+    stored = publish.read_partitioned(spark, table).where("sheet = 'ПЛР'").collect()  # one small file, read in its order
+    assert [r.row_no for r in stored] == sorted(r.row_no for r in stored)
+
+
+def test_switches_of_the_monthly_run(spark, tmp_path):
+    root, out = data_root("sf0.001"), str(tmp_path / "reports")
+    cfg = replace(DEFAULT, with_work_centres=True, reconciled=True)
+    publish.monthly_report_run(spark, root, cfg, out=out, stage_root=str(tmp_path / "st"))
+    want = reports.lessor_year_statement_reconciled(spark, root)
+    assert rows_of(publish.read_partitioned(spark, f"{out}/lessor_year_statement"), want.columns) == rows_of(want)
+    assert publish.read_partitioned(spark, f"{out}/leased_costs").where("work_centre is not null").count() > 0
+
+
+def test_numbers_run_through_a_group_that_spans_many_tasks(spark):
+    rows = [("hot", i) for i in range(5_000)] + [("small", 1), (None, 2), (None, None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(7)
+    got = {(r.g, r.v): r.row_no for r in numbered_rows(df, ["g"], ["v"]).collect()}
+    assert got == {("hot", i): i + 1 for i in range(5_000)} | {("small", 1): 1, (None, None): 1, (None, 2): 2}

@@ -6,12 +6,14 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_root
-from fleetledger.plans import extracts, ledger, ownership, quality, reports
+from fleetledger.plans import extracts, ledger, ownership, publish, quality, reports
 from helpers import assert_same_rows
 
 CASES = {
     "ledger_period_scan": (ledger.ledger_period_scan, ledger.LEDGER_PERIOD_SCAN_SQL),
     "ledger_backfill": (ledger.ledger_backfill, ledger.LEDGER_BACKFILL_SQL),
+    "published_enriched_ledger": (publish.enriched_ledger, ledger.ENRICHED_LEDGER_SQL),
+    "published_cost_summary": (publish.cost_summary, reports.COST_SUMMARY_SQL),
     "enriched_ledger": (ledger.enriched_ledger, ledger.ENRICHED_LEDGER_SQL),
     "leased_ledger": (ledger.leased_ledger, ledger.LEASED_LEDGER_SQL),
     "ownership_probes": (ledger.ownership_probes, ledger.OWNERSHIP_PROBES_SQL),
@@ -41,11 +43,11 @@ CASES = {
     "owner_method_agreement": (quality.owner_method_agreement, quality.OWNER_METHOD_AGREEMENT_SQL),
     "ledger_gaps": (quality.ledger_gaps, quality.LEDGER_GAPS_SQL),
     "lookup_conflicts": (quality.lookup_conflicts, quality.LOOKUP_CONFLICTS_SQL),
-    "enrichment_row_audit": (quality.enrichment_row_audit, quality.ENRICHMENT_ROW_AUDIT_SQL),
+    "enrichment_row_audit": (publish.enrichment_row_audit, quality.ENRICHMENT_ROW_AUDIT_SQL),
     "duplicate_ledger_lines": (quality.duplicate_ledger_lines, quality.DUPLICATE_LEDGER_LINES_SQL),
-    "ledger_validation": (quality.ledger_validation, quality.LEDGER_VALIDATION_SQL),
+    "ledger_validation": (publish.ledger_validation, quality.LEDGER_VALIDATION_SQL),
     "ownership_outcomes": (quality.ownership_outcomes, quality.OWNERSHIP_OUTCOMES_SQL),
-    "uncovered_cost_lines": (quality.uncovered_cost_lines, quality.UNCOVERED_COST_LINES_SQL),
+    "uncovered_cost_lines": (publish.uncovered_cost_lines, quality.UNCOVERED_COST_LINES_SQL),
     "order_wagon_extract": (extracts.order_wagon_extract, extracts.ORDER_WAGON_EXTRACT_SQL),
     "wagon_type_extract": (extracts.wagon_type_extract, extracts.WAGON_TYPE_EXTRACT_SQL),
     "wagon_contract_extract": (extracts.wagon_contract_extract, extracts.WAGON_CONTRACT_EXTRACT_SQL),
