@@ -103,7 +103,7 @@ def leased_days(spells: DataFrame, years: range, cfg: ReportConfig = DEFAULT) ->
 
 def lessor_cost_rate(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT, years: range = range(2019, 2023)) -> DataFrame:
     """Repair cost per leased wagon-day for each lessor and document year, over all posting periods."""
-    report = PeriodReport(spark, root, cfg, all_periods_predicate(cfg))
+    report = PeriodReport(spark, root, cfg, all_periods_predicate(cfg), store=False)
     spells = owner_spells(lease_history(*report.tables.lease_snapshot), dt.date(years[0], 1, 1), dt.date(years[-1], 12, 31), cfg)
     cost = (report.classified_leased.groupBy("owner", F.col("doc_year").alias("year"))
             .agg(F.sum("lines").alias("lines"), F.sum("amount").alias("cost")))

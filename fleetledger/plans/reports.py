@@ -335,11 +335,12 @@ class PeriodReport:
     """The report tables of one run, all built from one stored table of cost facts."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT, selection: Column | None = None,
-                 leased: DataFrame | None = None):
+                 leased: DataFrame | None = None, store: bool = True):
         self.spark, self.root, self.cfg = spark, root, cfg
         self.tables = TableSource(spark, root)
         self.enrichment: Enrichment = enrich(self.tables, cfg, selection)
         self._leased = self.enrichment.leased if leased is None else leased
+        self._store = store
 
     @property
     def classified(self) -> DataFrame:
@@ -350,9 +351,11 @@ class PeriodReport:
         """The cost facts of the leased lines, written once to the work folder.
 
         Every report table reads another slice of them. They are far fewer than the lines,
-        and reading them back spares each slice the ledger scan and the enrichment.
+        and reading them back spares each slice the ledger scan and the enrichment. A job that
+        reads them only once can do without the copy (``store=False``).
         """
-        return stored(cost_facts(self._leased, self.cfg), "cost-facts")
+        facts = cost_facts(self._leased, self.cfg)
+        return stored(facts, "cost-facts") if self._store else facts
 
     @property
     def labelled(self) -> DataFrame:
@@ -527,7 +530,7 @@ def lessor_year_statement_reconciled(spark: SparkSession, root: str, cfg: Report
 
 def monthly_cost_trend(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The summary detail rows of every regular posting period, computed in one pass."""
-    r = PeriodReport(spark, root, cfg, all_periods_predicate(cfg))
+    r = PeriodReport(spark, root, cfg, all_periods_predicate(cfg), store=False)
     return summarise(r.summary_labelled, ["fiscal_year", "fiscal_period", "report_type", "report_owner"])
 
 
@@ -576,7 +579,7 @@ def wagon_cost_top10(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT
     task; the top-10 filter on ``row_number`` is planned as a group limit that
     keeps ten rows per period before the final sort.
     """
-    r = PeriodReport(spark, root, cfg, all_periods_predicate(cfg))
+    r = PeriodReport(spark, root, cfg, all_periods_predicate(cfg), store=False)
     lines = r.classified_leased.where(F.col("cost_class").isNotNull() & F.col("wagon_no").isNotNull())
     per_wagon = lines.groupBy("fiscal_year", "fiscal_period", "wagon_no").agg(
         money(F.sum("amount")).alias("cost"), F.sum("lines").alias("lines"))
