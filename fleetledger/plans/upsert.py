@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from fleetledger.plans.ledger import CURRENT_LINES_CTE, VERSION_ORDER
 from fleetledger.plans.publish import published_table
 from fleetledger.schemas import SCHEMAS
-from fleetledger.sinks import KeyedTable, input_fingerprint
+from fleetledger.sinks import KeyedTable
 from fleetledger.sources import TableSource
-from fleetledger.sources.tables import table_path
 
 BATCH_LOG = "_batches"
 
 
 def current_ledger_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The current-ledger table at ``path``, partitioned by posting year."""
-    return KeyedTable(spark, path, "line_id", "fiscal_year", SCHEMAS["ledger_lines"])
+    """The current-ledger table at ``path``."""
+    return KeyedTable(spark, path, "line_id", SCHEMAS["ledger_lines"])
 
 
 def batch_bounds(batch: DataFrame, label: str) -> DataFrame:
@@ -34,13 +33,11 @@ def batch_bounds(batch: DataFrame, label: str) -> DataFrame:
                      ).select(F.lit(label).alias("batch"), "*")
 
 
-def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> list:
-    """Merge one landed batch into ``table`` and record its bounds under ``label``;
-    returns the partitions the merge rewrote."""
-    touched = table.merge_latest(batch, label, VERSION_ORDER)
+def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> None:
+    """Merge one landed batch into ``table`` and record its bounds under ``label``."""
+    table.merge_latest(batch, VERSION_ORDER)
     (batch_bounds(batch, label).withColumn("merged_at", F.current_timestamp())
      .write.mode("overwrite").parquet(f"{table.path}/{BATCH_LOG}/batch={label}"))
-    return touched
 
 
 def batch_log(spark: SparkSession, table: KeyedTable) -> DataFrame:
@@ -49,17 +46,11 @@ def batch_log(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Land the ledger of ``root`` into the current-ledger table, one batch per
-    posting year, and return the table.
-
-    Batch labels carry the input fingerprint, so a rerun over the same landing
-    finds every batch merged and changes nothing, while a new landing merges.
-    """
+    posting year, and return the table. A rerun changes nothing."""
     t = current_ledger_table(spark, table or published_table(spark, root, "current_ledger"))
     ledger = TableSource(spark, root).ledger_lines
-    fp = input_fingerprint(spark, [table_path(root, "ledger_lines")])
-    years = sorted(r[0] for r in ledger.select(F.year("posted_at")).distinct().collect())
-    for y in years:
-        merge_batch(t, ledger.where(F.year("posted_at") == y), f"{fp}-posted-{y}")
+    for y in sorted(r[0] for r in ledger.select(F.year("posted_at")).distinct().collect()):
+        merge_batch(t, ledger.where(F.year("posted_at") == y), f"posted-{y}")
     return t.read()
 
 

@@ -16,14 +16,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.operators.versions import latest_per_key
 from fleetledger.session import new_run_dir
 
 COMMIT_FILE = "_COMMITTED"
-APPLIED_FILE = "_APPLIED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -159,100 +161,48 @@ def read_partitioned(spark: SparkSession, table: str, schema: StructType | None
     return (reader.schema(schema) if schema else reader).parquet(table)
 
 
+@dataclass
 class KeyedTable:
-    """A Parquet table holding one row per key, partitioned by ``partition``.
-
-    ``replace`` swaps in new rows for a set of keys. Only the partitions that
-    hold those keys now, or will hold them, are rewritten; the key-and-partition
-    columns are all that is read from the rest of the table. The rewritten
-    partitions are first committed as a stage named by the caller's batch label,
-    then copied over the table one partition at a time, so a replay of the same
-    batch after a lost executor or a stop finishes the copy from the committed
-    stage instead of merging again.
+    """A Parquet table with one row per whole-number ``key``, in folders of neighbouring keys.
+
+    A merge rewrites only the folders that hold keys of the batch, by Spark's dynamic partition
+    overwrite. A key never changes its folder, so no other folder can hold an older row of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, partition: str, schema):
-        self.spark, self.path, self.key, self.partition, self.schema = spark, path.rstrip("/"), key, partition, schema
-        self.stages = StageStore(spark, f"{self.path}/_staging", "batches")
+    spark: SparkSession
+    path: str
+    key: str
+    schema: StructType
+    keys_per_folder: int = 4_000_000
 
-    def exists(self) -> bool:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return False
-        return any(s.isDirectory() and s.getPath().getName().startswith(f"{self.partition}=")
-                   for s in fs.listStatus(p))
+    def _rows(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], self.schema).withColumn("key_range", F.lit(0).cast("bigint"))
+        empty.write.mode("ignore").partitionBy("key_range").parquet(self.path)
+        return self.spark.read.schema(empty.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The table, with columns in the declared order (empty before the first merge)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
-    def _touched(self, rows: DataFrame) -> list:
-        """Partitions that hold the keys of ``rows`` now or will hold them."""
-        k, part = self.key, self.partition
-        old = self.read().select(k, part).join(rows.select(k).distinct(), k, "left_semi")
-        return sorted(r[0] for r in old.select(part).union(rows.select(part)).distinct().collect())
-
-    def replace(self, rows: DataFrame, label: str, deleted: str | None = None) -> list:
-        """Make ``rows`` the rows of their keys; keys whose row has ``deleted`` true are
-        removed. Returns the partition values rewritten."""
-        from pyspark.sql import functions as F
-
-        self.finish_pending()
-        if self.stages.committed(label) is None:
-            touched = self._touched(rows)
-            kept = (self.read().where(F.col(self.partition).isin(touched))
-                    .join(rows.select(self.key).distinct(), self.key, "left_anti"))
-            live = rows if deleted is None else rows.where(~F.coalesce(F.col(deleted), F.lit(False)))
-            self._stage(label, kept.unionByName(live.select(*self.schema.fieldNames())), touched)
-        return self._apply(label)
-
-    def merge_latest(self, batch: DataFrame, label: str, order: Sequence[str]) -> list:
-        """Merge ``batch`` so every key keeps its row with the largest ``order`` tuple
-        (NULL lowest) among the table and the batch. Merging a batch again, or batches
-        in another order, leaves the same table."""
-        from pyspark.sql import functions as F
-
-        from fleetledger.operators.versions import latest_per_key
-
-        self.finish_pending()
-        if self.stages.committed(label) is None:
-            batch = batch.select(*self.schema.fieldNames())
-            touched = self._touched(batch)
-            keys = batch.select(self.key).distinct()
-            in_touched = self.read().where(F.col(self.partition).isin(touched))
-            winners = latest_per_key(in_touched.join(keys, self.key, "left_semi").unionByName(batch),
-                                     [self.key], order)
-            self._stage(label, in_touched.join(keys, self.key, "left_anti").unionByName(winners), touched)
-        return self._apply(label)
-
-    def _stage(self, label: str, merged: DataFrame, touched: list) -> None:
-        self.stages.write(label, merged, note=",".join(str(t) for t in touched))
-
-    def _apply(self, label: str) -> list:
-        """Copy the committed stage ``label`` over its partitions of the table, once."""
-        from pyspark.sql import functions as F
-
-        note = self.stages.note(label)
-        touched = [int(v) for v in note.split(",")] if note else []
-        applied = f"{self.stages.path(label)}/{APPLIED_FILE}"
-        if _read_text(self.spark, applied) is not None:
-            return touched
-        done = self.stages.read(label)
-        ptype = dict(done.dtypes)[self.partition]
-        for value in touched:
-            (done.where(F.col(self.partition) == F.lit(value).cast(ptype)).drop(self.partition)
-             .write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}"))
-        _publish_text(self.spark, applied, "applied")
-        return touched
-
-    def finish_pending(self) -> None:
-        """Apply any batch that was committed but not fully copied before a stop, so
-        that the next merge starts from a table with every earlier batch in it."""
-        for label in self.stages.names():
-            base = self.stages.path(label)
-            if (_read_text(self.spark, f"{base}/{COMMIT_FILE}") is not None
-                    and _read_text(self.spark, f"{base}/{APPLIED_FILE}") is None):
-                self._apply(label)
+        """The table, empty before the first merge."""
+        return self._rows().select(*self.schema.fieldNames())
+
+    def merge_latest(self, batch: DataFrame, order: Sequence[str]) -> None:
+        """Let every key keep its row with the largest ``order`` tuple (NULL lowest) of the table and the batch.
+
+        Merging a batch again, or batches in another order, leaves the same table; so a merge that was
+        stopped half-way is simply done again. Folders without a newer row are not written.
+        """
+        names = self.schema.fieldNames()
+        key_range = F.floor(F.col(self.key) / self.keys_per_folder).cast("bigint")
+        batch = stored(latest_per_key(batch.select(*names), [self.key], order).withColumn("key_range", key_range), "batch")
+        version = F.struct(*order, *[c for c in names if c not in order and c != self.key])
+        held = self._rows().where(F.col("key_range").isin([r[0] for r in batch.select("key_range").distinct().collect()]))
+        newer = (batch.withColumn("_new", version).join(held.select(self.key, version.alias("_old")), self.key, "left")
+                 .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).select(*batch.columns))
+        newer = stored(newer, "newer")
+        touched = [r[0] for r in newer.select("key_range").distinct().collect()]
+        if not touched:
+            return
+        kept = held.where(F.col("key_range").isin(touched)).join(newer.select(self.key), self.key, "left_anti")
+        # The merged rows are stored first, as the files they come from are about to be replaced.
+        merged = stored(kept.unionByName(newer), "merged")
+        (merged.repartition("key_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("key_range").parquet(self.path))

@@ -2,9 +2,8 @@
 
 Every stream keeps its progress in a checkpoint folder and writes through a
 sink that is safe to replay: the file sink for appends (exactly once through
-its own log), and ``foreachBatch`` merges whose writes are named by the
-micro-batch, so a batch replayed after a stop or a lost executor writes the
-same result again instead of adding to it.
+its own log), and ``foreachBatch`` merges that give the same table when a batch
+is replayed after a stop or a lost executor.
 
 The ``*_job`` functions run a stream over everything landed so far
 (``availableNow``) and return the table it maintains, read back.
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.plans.ledger import CURRENT_LINES_CTE, VERSION_ORDER, backfill_wagon
@@ -54,9 +53,8 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
 def upsert_stream(ledger: DataFrame, table: KeyedTable, checkpoint: str):
     """A stream writer merging every micro-batch of ``ledger`` into ``table``.
 
-    Batches are labelled by checkpoint and batch id: a replayed batch finds its
-    committed merge and only finishes copying it, and a later posting of a line
-    always wins over an earlier one, whatever order the batches arrive in.
+    A later posting of a line always wins over an earlier one, whatever order the
+    batches arrive in, so a batch replayed after a stop changes nothing.
     """
     prefix = f"s{_tag(checkpoint)}"
 
@@ -219,45 +217,31 @@ def streaming_listing_ingest(spark: SparkSession, root: str, out: str | None = N
 
 # ---------------------------------------------------------------- owner enrichment
 
-def enrich_current(lines: DataFrame, tables: TableSource, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Current lines with the repair-work filter, the recovered wagon and the owner on
-    the document date; ``_drop`` marks lines that no longer qualify."""
-    keep = F.col("account").isin(*cfg.repair_accounts) & F.col("work_type").isin(*cfg.repair_work_types)
-    qualifying = lines.where(keep)
-    filled = backfill_wagon(qualifying, tables.work_orders, cfg)
+ENRICHED_STREAM_SCHEMA = StructType([*SCHEMAS["ledger_lines"].fields, StructField("filled_wagon_no", LongType()),
+                                     StructField("owner", StringType()), StructField("is_repair", BooleanType())])
+
+
+def enrich_postings(lines: DataFrame, tables: TableSource, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Postings with the recovered wagon and the owner on the document date; ``is_repair`` tells which lines need them."""
+    repair = F.coalesce(F.col("account").isin(*cfg.repair_accounts) & F.col("work_type").isin(*cfg.repair_work_types), F.lit(False))
+    lines = lines.withColumns({"is_repair": repair, "posted_wagon_no": F.col("wagon_no")})
+    filled = backfill_wagon(lines.where("is_repair"), tables.work_orders, cfg)
     owners = owner_as_of(probes_of(filled), lease_history(*tables.lease_snapshot), cfg)
-    enriched = attach_owner(filled, owners, cfg).select(*ENRICHED_STREAM_COLUMNS).withColumn("_drop", F.lit(False))
-    gone = (lines.where(~F.coalesce(keep, F.lit(False)))
-            .select(*[F.col(c) if c in ("line_id", "fiscal_year") else F.lit(None).alias(c)
-                      for c in ENRICHED_STREAM_COLUMNS])
-            .withColumn("_drop", F.lit(True)))
-    return enriched.unionByName(gone, allowMissingColumns=False)
-
-
-ENRICHED_STREAM_SCHEMA = StructType([
-    StructField("line_id", LongType()), StructField("fiscal_year", IntegerType()),
-    StructField("fiscal_period", IntegerType()), StructField("wagon_no", LongType()),
-    StructField("doc_date", SCHEMAS["ledger_lines"]["doc_date"].dataType),
-    StructField("amount", DecimalType(18, 2)), StructField("owner", StringType()),
-])
+    others = lines.where("not is_repair").withColumn("owner", F.lit(None).cast("string"))
+    rows = attach_owner(filled, owners, cfg).unionByName(others)
+    return rows.withColumns({"filled_wagon_no": F.col("wagon_no"), "wagon_no": F.col("posted_wagon_no")}).select(*ENRICHED_STREAM_SCHEMA.names)
 
 
-def owner_enrichment_stream(ledger: DataFrame, lines: KeyedTable, enriched: KeyedTable, tables: TableSource,
-                            checkpoint: str, cfg: ReportConfig = DEFAULT):
-    """A stream writer that merges each micro-batch into the current-line table and
-    replaces the enriched rows of the lines it changed.
+def owner_enrichment_stream(ledger: DataFrame, enriched: KeyedTable, tables: TableSource, checkpoint: str,
+                            cfg: ReportConfig = DEFAULT):
+    """A stream writer that enriches each micro-batch and merges it into ``enriched``, where the latest posting of a line wins.
 
-    The lease, order and master tables are static lookups; only the lines of the
+    The lease and order tables are static lookups; only the postings of the
     batch are enriched, so the cost of a batch follows its size.
     """
-    prefix = f"s{_tag(checkpoint)}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{prefix}-{batch_id}"
-        touched = merge_batch(lines, batch, label) or []
-        current = (lines.read().where(F.col("fiscal_year").isin(touched) if touched else F.lit(True))
-                   .join(batch.select("line_id").distinct(), "line_id", "left_semi"))
-        enriched.replace(enrich_current(current, tables, cfg), label, deleted="_drop")
+        enriched.merge_latest(enrich_postings(batch, tables, cfg), VERSION_ORDER)
 
     return ledger.writeStream.foreachBatch(apply), checkpoint
 
@@ -265,12 +249,11 @@ def owner_enrichment_stream(ledger: DataFrame, lines: KeyedTable, enriched: Keye
 def streaming_owner_enrichment(spark: SparkSession, root: str, out: str | None = None,
                                max_files_per_trigger: int | None = None, cfg: ReportConfig = DEFAULT) -> DataFrame:
     out = out or published_table(spark, root, "streams/owner_enrichment")
-    lines = current_ledger_table(spark, f"{out}/lines")
-    enriched = KeyedTable(spark, f"{out}/enriched", "line_id", "fiscal_year", ENRICHED_STREAM_SCHEMA)
-    writer, ck = owner_enrichment_stream(stream_table(spark, root, "ledger_lines", max_files_per_trigger), lines,
-                                         enriched, TableSource(spark, root), f"{out}/_checkpoint", cfg)
+    enriched = KeyedTable(spark, f"{out}/enriched", "line_id", ENRICHED_STREAM_SCHEMA)
+    writer, ck = owner_enrichment_stream(stream_table(spark, root, "ledger_lines", max_files_per_trigger), enriched,
+                                         TableSource(spark, root), f"{out}/_checkpoint", cfg)
     run_available(writer, ck)
-    return enriched.read().select(*ENRICHED_STREAM_COLUMNS)
+    return enriched.read().where("is_repair").withColumn("wagon_no", F.col("filled_wagon_no")).select(*ENRICHED_STREAM_COLUMNS)
 
 
 __all__ = [
