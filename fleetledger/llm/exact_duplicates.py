@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.tables import read, small_side, stored
+from fleetledger.llm.tables import read, set_aside, small_side, stored
 
 #: Fingerprints that one section of the merged filter holds on average, at most.
 SECTION_ENTRIES = 500_000
@@ -60,15 +60,21 @@ class QuotientFilter:
         return cls.build(keys[order], np.concatenate([p.counts for p in parts])[order], low)
 
     def row(self, section: int) -> dict:
-        return {"section": section, "ends": self.ends.astype("<i4").tobytes(),
+        """The filter for its way to other tasks. Of its runs only those are sent that hold something."""
+        sizes = np.diff(self.ends, prepend=0)
+        filled = np.flatnonzero(sizes)
+        return {"section": section, "runs": np.stack([filled, sizes[filled]]).astype("<i4").tobytes(),
                 "remainders": self.remainders.astype("<u8").tobytes(), "counts": self.counts.astype("<i8").tobytes()}
 
     @classmethod
-    def from_row(cls, ends: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
-        return cls(np.frombuffer(ends, "<i4"), np.frombuffer(remainders, "<u8"), np.frombuffer(counts, "<i8"))
+    def from_row(cls, runs: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
+        filled, sizes = np.frombuffer(runs, "<i4").reshape(2, -1)
+        ends = np.zeros(1 << RUN_BITS, dtype=np.int64)
+        ends[filled] = sizes
+        return cls(np.cumsum(ends), np.frombuffer(remainders, "<u8"), np.frombuffer(counts, "<i8"))
 
 
-_SECTION = pa.schema([("section", pa.int32()), ("ends", pa.binary()), ("remainders", pa.binary()), ("counts", pa.binary())])
+_SECTION = pa.schema([("section", pa.int32()), ("runs", pa.binary()), ("remainders", pa.binary()), ("counts", pa.binary())])
 
 
 def repeated_fingerprints(prints: DataFrame, column: str = "fingerprint") -> DataFrame:
@@ -88,12 +94,12 @@ def repeated_fingerprints(prints: DataFrame, column: str = "fingerprint") -> Dat
         yield pa.RecordBatch.from_pylist(out, _SECTION)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        parts = [QuotientFilter.from_row(*r) for r in zip(*(table.column(c).to_pylist() for c in ("ends", "remainders", "counts")))]
+        parts = [QuotientFilter.from_row(*r) for r in zip(*(table.column(c).to_pylist() for c in ("runs", "remainders", "counts")))]
         whole = QuotientFilter.merge(parts, low)
         keys = whole.keys(low)[whole.counts > 1] | np.uint64(key[0].as_py()) << np.uint64(low)
         return pa.table({column: pa.array(keys.view(np.int64))})
 
-    sections = prints.select(column).mapInArrow(build, "section int, ends binary, remainders binary, counts binary")
+    sections = prints.select(column).mapInArrow(build, "section int, runs binary, remainders binary, counts binary")
     return sections.groupBy("section").applyInArrow(merge, f"{column} bigint")
 
 
@@ -117,15 +123,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                                .otherwise(F.raise_error("two texts share a SHA-256 digest").cast("bigint"))).drop("texts")
     single = digests.join(small_side(repeated), "fingerprint", "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
-    same_row = Window.partitionBy("text_sha256", "doc_id").orderBy(F.lit(1))
-    among = (digests.join(small_side(repeated), "fingerprint", "left_semi").join(groups, "text_sha256")
-             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1)))
+    # Rows that share id and text are counted and written out again, so that one of them can stay and no text's rows meet in one task.
+    rows = digests.join(small_side(repeated), "fingerprint", "left_semi").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("rows"))
+    among = (rows.join(groups, "text_sha256").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)))
     return single.unionByName(among.select(*single.columns))
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, and one row for each distinct text."""
     decided = stored(exact_duplicates(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept"), "copies")
+    docs, back = set_aside(docs, ["_digest"])
     rows = docs.withColumn("_digest", F.sha2(normalised(F.col("text")).cast("binary"), 256))
     per_row = decided.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("twins"))
     match = lambda side: rows["doc_id"].eqNullSafe(side["doc_id"]) & (rows["_digest"] == side["text_sha256"])
@@ -134,7 +142,7 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     once = rows.join(small_side(gone), match(gone), "left_anti")
     # Rows that share id and text cannot be told apart by them, so one of each is picked.
     picked = rows.join(small_side(twins), match(twins), "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return once.unionByName(picked).drop("_digest")
+    return once.unionByName(picked).drop("_digest").withColumnsRenamed(back)
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

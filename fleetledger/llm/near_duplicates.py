@@ -36,8 +36,9 @@ TOLERANCE = 1e-4
 BANDS, ROWS = 20, 4
 #: Values compared before each pruning decision.
 LOOKS = (8, 16, 32, 48, 80)
-#: Nodes in a block of a bucket, and shingles in a block of a group.
+#: Nodes in a block of a bucket; texts and shingles in a block of a group. All pairs of texts of two blocks are in memory at once.
 BLOCK_NODES = 1024
+BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 500_000
 SLICE_CHARS = 500_000
 SLICE_SHINGLES = 30_000
@@ -268,7 +269,8 @@ def similarity_join(docs: DataFrame) -> DataFrame:
     groups = stored(connected_components(stored(links.distinct(), "candidates")).join(nodes, "node"), "groups")
 
     # Verify every pair of a group on its shingles.
-    weights = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    weights = groups.groupBy("component").agg(F.ceil(
+        F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     placed = stored(groups.join(weights, "component").select("component", "node", "text_key", "copies", "blocks"), "placed")
     sets = texts.join(small_side(placed), "text_key").select("component", "node", "copies", "blocks", "text").mapInArrow(
         _with_shingles, "component bigint, node bigint, copies bigint, blocks bigint, shingles binary")

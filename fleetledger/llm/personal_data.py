@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.tables import read, stored
+from fleetledger.llm.tables import read, set_aside, stored
 
 #: Checked kinds in report order. The patterns match what their plainer forms would; possessive
 #: repeats and look-behinds only keep long runs of one character class from being tried again.
@@ -93,21 +93,47 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+#: Long arrays are worked on in parts of so many entries.
+PART = 128
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is read there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _part_numbers(entries: Column) -> Column:
+    return F.sequence(F.lit(0), F.floor(F.greatest(F.size(entries) - 1, F.lit(0)) / PART).cast("int"))
+
+
+def _before(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of whole numbers, ``merge`` of all those before it, from 0 on.
+
+    A fold that appends its results would copy all of them at each step. Here each part starts from one
+    fold over the parts before it, so thousands of entries cost little more than their number.
+    """
+    def of_part(every: Column, no: Column) -> Column:
+        given = F.struct(F.aggregate(F.slice(every, 1, no * PART), F.lit(0), merge).alias("so_far"),
+                         F.slice(every, no * PART + 1, PART).alias("own"))
+        return _let(given, lambda x: F.transform(x["own"], lambda _, i: F.aggregate(F.slice(x["own"], 1, i), x["so_far"], merge)))
+
+    return _let(numbers, lambda every: F.flatten(F.transform(_part_numbers(every), lambda no: of_part(every, no))))
+
+
 def _spans(kind: str, body: Column, found: Column) -> Column:
     """The places of all matches: what lies between them tells where each one starts."""
     between = F.split(body, PATTERNS.get(kind) or PROPOSALS[kind], -1)
-    zero = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPANS).alias("spans"))
+    # There is one more gap than there are matches, so the last entry has no match.
+    pairs = F.arrays_zip(found.alias("match"), between.alias("gap"), F.slice(between, 2, 2**31 - 1).alias("next"))
 
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
                         F.right(pair["gap"], F.lit(CONTEXT)).alias("left"), F.left(pair["next"], F.lit(CONTEXT)).alias("right"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(acc["spans"], F.array().cast(SPANS)), F.array(span)).cast(SPANS).alias("spans"))
 
-    pairs = F.transform(found, lambda m, i: F.struct(F.get(between, i).alias("gap"), m.alias("match"), F.get(between, i + 1).alias("next")))
-    spans = F.aggregate(pairs, zero, step, lambda acc: acc["spans"])
-    return F.when(F.size(found) > 0, F.filter(spans, lambda s: _valid(kind, s["match"])))
+    size = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["match"]), F.lit(0))
+    spans = _let(pairs, lambda x: F.zip_with(x, _before(F.transform(x, size), lambda a, b: a + b), span))
+    return F.when(F.size(found) > 0, F.filter(spans, lambda s: s["match"].isNotNull() & _valid(kind, s["match"])))
 
 
 #: A cheap test that a text may hold the kind at all.
@@ -260,7 +286,7 @@ def personal_spans(docs: DataFrame, scorer: SpanScorer, out: str = "spans") -> D
     """Add ``out``: an array of (start, kind_no, end, kind), sorted, for each whole text.
 
     Checked kinds are complete; selected proposals may overlap them. A null or empty
-    text has no spans. An existing column ``out`` is replaced.
+    text has no spans. An existing column ``out`` is replaced; all others stay.
     """
     chosen = []
     for no, kind in enumerate(KINDS):
@@ -268,25 +294,32 @@ def personal_spans(docs: DataFrame, scorer: SpanScorer, out: str = "spans") -> D
         if kind in PROPOSALS:
             found = F.filter(found, scorer.selects)
         chosen.append(F.coalesce(F.transform(found, _place(no, kind)), F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string>>")))
-    found = proposals(docs.drop(out))
-    return found.withColumn(out, F.sort_array(F.concat(*chosen))).drop(*[f"_{k}" for k in KINDS])
+    docs, back = set_aside(docs.drop(out), [f"_{k}" for k in KINDS])
+    found = proposals(docs).withColumn(out, F.sort_array(F.concat(*chosen)))
+    return found.drop(*[f"_{k}" for k in KINDS]).withColumnsRenamed(back)
 
 
 def redacted(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
     """``docs`` with every personal span of ``text`` replaced by its kind in brackets; null texts stay null.
 
-    Where spans overlap, the first one names the replacement and all are covered.
+    Where spans overlap, the first one names the replacement and all are covered. All other columns stay.
     """
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substr(F.col("text"), acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit("["), s["kind"], F.lit("]"))).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
-
-    rest = lambda acc: F.concat(acc["out"], F.substr(F.col("text"), acc["at"] + 1, F.length("text")))
-    clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", zero, step, rest)).otherwise(F.col("text"))
-    return personal_spans(docs, scorer, out="_spans").withColumn("text", clean).select(*docs.columns)
+    text, ends = F.col("text"), F.transform("_spans", lambda s: s["end"])
+    piece = lambda s, after: F.struct(after.alias("after"), s["start"].alias("start"), s["kind"].alias("kind"))
+    pieces = F.filter(F.zip_with("_spans", _before(ends, lambda a, b: F.greatest(a, b)), piece), lambda p: p["start"] >= p["after"])
+
+    def written(part: Column) -> Column:
+        """The text of one part of the pieces. It is cut out once, so that a piece is sought in it and not in the whole text."""
+        first = part[0]["after"]
+        own = lambda body, p: F.concat(F.substr(body, p["after"] - first + 1, p["start"] - p["after"]), F.lit("["), p["kind"], F.lit("]"))
+        return _let(F.substr(text, first + 1, F.element_at(part, -1)["start"] - first),
+                    lambda body: F.array_join(F.transform(part, lambda p: own(body, p)), ""))
+
+    parts = _let(pieces, lambda every: F.transform(F.transform(_part_numbers(every), lambda no: F.slice(every, no * PART + 1, PART)), written))
+    clean = F.concat(F.array_join(parts, ""), F.substr(text, F.array_max(ends) + 1, F.length(text)))
+    rows, back = set_aside(docs, ["_spans"])
+    return (personal_spans(rows, scorer, out="_spans").withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text))
+            .drop("_spans").withColumnsRenamed(back).select(*docs.columns))
 
 
 def private_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.tables import map_column, read, small_side, stored
+from fleetledger.llm.tables import map_column, read, set_aside, small_side, stored
 
 #: Labelled documents that the text model is fitted on, at most (about).
 SAMPLE_DOCUMENTS = 20_000
@@ -169,7 +169,8 @@ def judged(docs: DataFrame, model: TextModel, site: str = "source", section: str
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with all its columns, without the documents that are rejected."""
-    return judged(docs, fit_text_model(docs, labels)).where("kept").select(*docs.columns)
+    rows, back = set_aside(docs, ["evidence", "p_bad", "kept"])
+    return judged(rows, fit_text_model(docs, labels)).where("kept").drop("evidence", "p_bad", "kept").withColumnsRenamed(back).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def set_aside(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns called ``names`` renamed out of the way, and a map of the new names to the old ones.
+
+    ``withColumnsRenamed`` of that map gives them back once the columns that took their names are gone.
+    """
+    taken = {c.lower() for c in df.columns}
+    back = {}
+    for c in df.columns:
+        if c in names:
+            new = next(n for n in (f"own_{i}_{c}" for i in range(len(taken) + 1)) if n.lower() not in taken)
+            back[new] = c
+    return df.withColumnsRenamed({old: new for new, old in back.items()}), back
+
+
 #: A join side of at most this many narrow rows is sent to every task.
 BROADCAST_ROWS = 500_000
 
