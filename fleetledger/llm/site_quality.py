@@ -145,18 +145,19 @@ def site_rates(scored: DataFrame, site: str, section: str) -> DataFrame:
                               F.lit(float(total)).alias("overall")), "sites")
 
 
-def judged(docs: DataFrame, model: TextModel, site: str = "source", section: str = "lang") -> DataFrame:
+def judged(docs: DataFrame, model: TextModel, site: str = "source", section: str = "lang", with_text: bool = True) -> DataFrame:
     """Add ``evidence`` (the text model's probability), ``p_bad`` (with the site's part) and ``kept``.
 
-    A document's own evidence is taken out of its section's rate before it is judged by
+    Each text is scored once and stored with its evidence (``with_text=False`` leaves the text
+    out), since the rates of all sites must be known before any document is judged. A document's own evidence is taken out of its section's rate before it is judged by
     that rate. Null texts are judged as empty. Documents that are more likely bad than not
     are rejected.
     """
     docs = docs.select(*[c for c in docs.columns if c not in ("evidence", "p_bad", "kept")])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = map_column(docs, "text", {"evidence": "double"}, lambda: lambda t: (shared.value.probabilities(t.to_pylist()),))
-    light = stored(scored.select(F.col(site).alias("site"), F.col(section).alias("section"), "evidence"), "evidence")
-    rates = site_rates(light, "site", "section")
+    scored = stored(scored if with_text else scored.drop("text"), "evidence")
+    rates = site_rates(scored, site, section)
     odds = lambda p: F.log(p / (1 - p))
     prior = (F.greatest(F.col("bad") - F.col("evidence"), F.lit(0.0)) + F.col("k") * F.col("site_rate")) / (F.col("n") - 1 + F.col("k"))
     prior = F.least(F.greatest(prior, F.lit(SURE)), F.lit(1 - SURE))
@@ -176,4 +177,4 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Evidence, posterior and verdict of every document."""
     docs = read(spark, root, "documents").select("doc_id", "source", "lang", "text")
-    return judged(docs, fit_text_model(docs, read(spark, root, "labels"))).drop("text")
+    return judged(docs, fit_text_model(docs, read(spark, root, "labels")), with_text=False)
