@@ -116,8 +116,8 @@ def lessor_cost_rate(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT
 # ---------------------------------------------------------------- reference SQL
 # The enrichment and report statements are for one period; here they take every period.
 
-_ALL_PERIODS = REPORT_CTES.replace("WHERE fiscal_year = 2022 AND fiscal_period = 6", "WHERE fiscal_period BETWEEN 1 AND 12")
-LEDGER_REPORT_BRIDGE_SQL = _ALL_PERIODS + """,
+ALL_PERIODS_CTES = REPORT_CTES.replace("WHERE fiscal_year = 2022 AND fiscal_period = 6", "WHERE fiscal_period BETWEEN 1 AND 12")
+LEDGER_REPORT_BRIDGE_SQL = ALL_PERIODS_CTES + """,
 named AS (
   SELECT c.fiscal_year, c.fiscal_period, c.amount, CASE
     WHEN s.line_id IS NULL THEN 'other_account'
@@ -134,7 +134,7 @@ named AS (
 )
 SELECT fiscal_year, fiscal_period, outcome, count(*) AS lines, coalesce(sum(amount), 0) AS amount FROM named GROUP BY ALL"""
 
-LESSOR_COST_RATE_SQL = _ALL_PERIODS + """,
+LESSOR_COST_RATE_SQL = ALL_PERIODS_CTES + """,
 days AS (
   SELECT h.wagon_no, d::DATE AS day, arg_max(coalesce(h.short_name, 'ПАО "ПГК"'),
       (h.begin_date IS NULL, coalesce(h.begin_date, DATE '1000-01-01'), h.contract_id, h.act_id)) AS name

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fleetledger.functions import microdata, strip_unit
 from fleetledger.operators.quantiles import join_on_keys, lower_median_of_counts, value_counts
+from fleetledger.sinks import new_run_dir, stored
 from fleetledger.sources import TableSource
 from fleetledger.sources.pages import pages_in_range
 
@@ -79,6 +80,12 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return extract_cars(pages, carry=("fetched_at",))
 
 
+def all_listings(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Car items of the listing pages and of the dealers' stock pages."""
+    tables = TableSource(spark, root)
+    return extract_cars(tables.listing_pages.unionByName(tables.dealer_pages), carry=carry)
+
+
 def _observed_order() -> list[Column]:
     # Later fetch first, then the larger page, then the earlier item on the page.
     return [F.col("fetched_at"), F.col("page_id"), -F.col("item_no")]
@@ -117,30 +124,46 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(observations(spark, root))
 
 
+def price_value(price: Column) -> Column:
+    """The value of a price of ASCII digits only, else NULL.
+
+    Decimals hold 37 digits; a longer price counts as 10^37, above all others.
+    """
+    digits = F.regexp_replace(price, "^0+(?=[0-9])", "")
+    return F.when(price.rlike(r"^[0-9]+\z"), F.when(F.length(digits) > 37, F.lit("1" + 37 * "0")).otherwise(digits).cast("decimal(38,0)"))
+
+
+def as_long(value: Column) -> Column:
+    """A price as a long; NULL when it is too large for one."""
+    return value.try_cast("long")
+
+
+def mean_price(value: Column, n: Column) -> Column:
+    """Mean of prices that occur ``n`` times each: exact, or in doubles where a price does not fit a long."""
+    exact = F.try_sum(F.try_multiply(value, n)).cast("double")
+    return F.when(F.max(value) < F.lit(10 ** 18), exact).otherwise(F.sum(value.cast("double") * n)) / F.sum(F.when(value.isNotNull(), n))
+
+
 def priced_offers(offers: DataFrame) -> DataFrame:
-    """Offers whose price is ASCII digits only, with ``price_value`` as a long."""
-    return (offers.where(F.col("price").rlike(r"^[0-9]+\z"))
-            .withColumn("price_value", F.col("price").try_cast("long"))
-            .where(F.col("price_value").isNotNull()))
+    """Offers whose price is ASCII digits only, with its ``price_value``."""
+    return offers.withColumn("price_value", price_value(F.col("price"))).where(F.col("price_value").isNotNull())
 
 
 def price_stats(offers: DataFrame, keys: list[str]) -> DataFrame:
     """Count, min, max, lower median and mean of ``price_value`` per ``keys`` (NULL keys group).
 
-    The median is exact: prices are first counted per (keys, price), which
+    A price too large for a long still counts, and is NULL where it would be returned. The median is exact: prices are first counted per (keys, price), which
     bounds the data per group by its distinct prices, and a model's distinct
     prices are then split into value buckets so that no group is sorted in
     one task.
     """
     counted = value_counts(offers, keys, "price_value")
     summary = counted.groupBy(*keys).agg(
-        F.sum("n").alias("offers"), F.min("price_value").alias("min_price"),
-        F.max("price_value").alias("max_price"),
-        (F.sum(F.col("price_value").cast("decimal(38,0)") * F.col("n")) / F.sum("n")).cast("double")
-        .alias("mean_price"))
+        F.sum("n").alias("offers"), as_long(F.min("price_value")).alias("min_price"),
+        as_long(F.max("price_value")).alias("max_price"), mean_price(F.col("price_value"), F.col("n")).alias("mean_price"))
     median = lower_median_of_counts(counted, keys, "price_value", name="median_price").drop("count")
     return (join_on_keys(summary, median, keys)
-            .select(*keys, "offers", "min_price", "max_price", "median_price", "mean_price"))
+            .select(*keys, "offers", "min_price", "max_price", as_long(F.col("median_price")).alias("median_price"), "mean_price"))
 
 
 def listing_price_by_model(spark: SparkSession, root: str) -> DataFrame:
@@ -155,15 +178,14 @@ def offer_mix(offers: DataFrame) -> DataFrame:
     One aggregate, combined map-side; the brand total is a window over the
     aggregated rows, so a brand costs one row per fuel and transmission pair.
     """
-    value = F.when(F.col("price").rlike(r"^[0-9]+\z"), F.col("price").try_cast("long"))
+    value = price_value(F.col("price"))
     per_pair = offers.groupBy("brand", "fuel_type", "transmission").agg(
         F.count(F.lit(1)).alias("offers"), F.count(value).alias("priced"),
-        F.sum(value.cast("decimal(38,0)")).alias("_price_sum"))
+        mean_price(value, F.lit(1)).alias("mean_price"))
     brand_total = F.sum("offers").over(Window.partitionBy("brand"))
     return per_pair.select(
         "brand", "fuel_type", "transmission", "offers",
-        (F.col("offers") / brand_total).alias("share"), "priced",
-        F.when(F.col("priced") > 0, (F.col("_price_sum") / F.col("priced")).cast("double")).alias("mean_price"))
+        (F.col("offers") / brand_total).alias("share"), "priced", "mean_price")
 
 
 def listing_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +199,7 @@ def approx_price_quantiles(offers: DataFrame, key: str, quantiles=(0.1, 0.5, 0.9
     q = F.percentile_approx("price_value", list(quantiles), accuracy)
     names = [f"p{int(round(x * 100))}" for x in quantiles]
     return (offers.groupBy(key).agg(F.count(F.lit(1)).alias("offers"), q.alias("_q"))
-            .select(key, "offers", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+            .select(key, "offers", *[as_long(F.col("_q")[i]).alias(n) for i, n in enumerate(names)]))
 
 
 def approx_listing_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +244,40 @@ def write_listing_csv(listings: DataFrame, path: str, encoding: str = CSV_ENCODI
      .write.mode("overwrite").option("lineSep", "\r\n").text(path))
 
 
+def read_listing_csv(spark: SparkSession, path: str, encoding: str = CSV_ENCODING) -> DataFrame:
+    """All records of a written export, the header's among them; empty fields are NULL."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    records = spark.read.csv(path, schema=", ".join(f"{c} string" for c in FIELD_NAMES), sep=";", quote='"', escape='"', encoding=encoding,
+                             lineSep="\r\n", multiLine=True, mode="FAILFAST")
+    return records.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FIELD_NAMES])
+
+
+def export_round_trip(listings: DataFrame, path: str, encoding: str = CSV_ENCODING) -> DataFrame:
+    """Export ``listings`` to ``path``, read the file back and set its records against what was sent.
+
+    One row per distinct record: ``file_rows`` in the file, ``listings`` that should read so, and
+    ``lost_characters`` of them, which the code page cannot hold. The export is whole where both counts agree.
+    """
+    write_listing_csv(listings, path, encoding)
+    lost = codepage_pattern(encoding)
+    counts = lambda rows, sent, gone: [rows.cast("long").alias("file_rows"), sent.cast("long").alias("listings"), gone.cast("long").alias("lost_characters")]
+    none, one = F.lit(0), F.lit(1)
+    sent = listings.select(*[F.nullif(F.regexp_replace(c, lost, "?"), F.lit("")).alias(c) for c in FIELD_NAMES],
+                           *counts(none, one, F.regexp_count(F.concat_ws("", *FIELD_NAMES), F.lit(lost))))
+    back = read_listing_csv(listings.sparkSession, path, encoding).select(*FIELD_NAMES, *counts(one, none, none))
+    # The one header record is no listing, even if a listing reads the same.
+    header = listings.sparkSession.range(1).select(*[F.lit(t).alias(c) for c, t in zip(FIELD_NAMES, CSV_HEADER)], *counts(-one, none, none))
+    return (sent.unionByName(back).unionByName(header).groupBy(*FIELD_NAMES)
+            .agg(*[F.sum(c).alias(c) for c in ("file_rows", "listings", "lost_characters")])
+            .where("file_rows <> 0 or listings <> 0"))
+
+
+def listing_export_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Export every car listing to the legacy CSV and prove that the file holds them."""
+    listings = stored(all_listings(spark, root), "exported-listings")
+    return export_round_trip(listings.select(*FIELD_NAMES), path or new_run_dir(spark, "listing-export"))
+
+
 def unmappable_characters(listings: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
     """``character, occurrences`` of what the code page cannot hold in the ten fields."""
     text = F.concat_ws("", *FIELD_NAMES)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetledger import config as C
 from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.functions import owner_alias
+from fleetledger.operators.asof import latest_event
 from fleetledger.sources import TableSource
 
 # Days are counted from here while leases are swept.
@@ -142,12 +143,11 @@ def decode_changelog_owner(short_name: Column, partner_id: Column) -> Column:
 
 def owner_from_changelog(probes: DataFrame, intervals: DataFrame, partners: DataFrame,
                          cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Owner per probe from change-log intervals; on a change date the new record wins."""
-    cand = (probes.select("wagon_no", "doc_date").join(intervals, "wagon_no", "inner")
-            .where((F.col("begin_date") <= F.col("doc_date")) & (F.col("doc_date") <= F.col("end_date"))))
-    best = (cand.groupBy("wagon_no", "doc_date")
-            .agg(F.max(F.struct("begin_date", "end_date", "partner_id")).alias("_b"))
-            .select("wagon_no", "doc_date", "_b.*"))
+    """Owner per probe from change-log intervals; on a change date the new record wins.
+
+    Intervals of a wagon follow one another without a gap, so the latest start decides.
+    """
+    best = latest_event(probes.select("wagon_no", "doc_date").distinct(), intervals, "wagon_no", "doc_date", "begin_date")
     p = partners.select("partner_id", "short_name")
     owner = decode_changelog_owner(F.col("short_name"), F.col("partner_id"))
     return (best.join(p, "partner_id", "left")

@@ -16,6 +16,7 @@ def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+STORED_PAGES = _schema(("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S))
 LEDGER_LINES = _schema(
     ("line_id", _L), ("fiscal_year", _I), ("fiscal_period", _I), ("doc_date", _D),
     ("posted_at", _TS), ("order_id", _L), ("wagon_no", _L), ("wagon_type_code", _S),
@@ -36,7 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "lease_contracts": _schema(("contract_id", _L), ("partner_id", _L), ("begin_date", _D), ("end_date", _D)),
     "lease_act_wagons": _schema(("act_id", _L), ("wagon_no", _L), ("contract_id", _L), ("act_type", _S)),
     "owner_changes": _schema(("wagon_no", _L), ("partner_id", _L), ("begin_date", _D), ("created_at", _TS)),
-    "listing_pages": _schema(("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S)),
+    "listing_pages": STORED_PAGES,
+    "dealer_pages": STORED_PAGES,
 }
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_LINES.fields]

@@ -11,7 +11,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = ["ledger_lines", "work_orders", "wagon_master", "type_lookup", "counterparties", "work_centres",
-          "watchlist", "partners", "lease_contracts", "lease_act_wagons", "owner_changes", "listing_pages"]
+          "watchlist", "partners", "lease_contracts", "lease_act_wagons", "owner_changes", "listing_pages", "dealer_pages"]
 
 
 def data_root(scale: str) -> str:

@@ -217,3 +217,38 @@ def test_listing_mix_matches_plain_python(spark, scale):
     root = data_root(scale)
     offers = [r.asDict() for r in L.listing_dedup(spark, root).collect()]
     _assert_mix(L.listing_mix(spark, root).collect(), _mix_by_hand(offers))
+
+
+def _table(spark, rows):
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in L.FIELD_NAMES))
+
+
+def test_export_reads_back_as_sent(spark, tmp_path):
+    # Made-up fields with everything that CSV or the code page could change.
+    rows = [("a;b", 'q"x"', " lead", "trail ", "", "\r", "\n", "\r\n", "é😀", "\t"), (None,) * 10, ("",) * 10, L.CSV_HEADER,
+            ('"', "'", "\\", '\\"', "#", "-", "NULL", "\u00a0", "a\nb\rc", "0")]
+    got = {tuple(r)[:10]: tuple(r)[10:] for r in L.export_round_trip(_table(spark, rows), str(tmp_path / "out")).collect()}
+    assert got == {(*rows[0][:4], None, *rows[0][5:8], "??", "\t"): (1, 1, 2), rows[1]: (2, 2, 0), rows[3]: (1, 1, 0), rows[4]: (1, 1, 0)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_all_listings_survive_the_export(spark, scale):
+    got = L.listing_export_round_trip(spark, data_root(scale)).collect()
+    listings = [r.asDict() for r in L.all_listings(spark, data_root(scale)).collect()]
+    held = lambda ch: ch.encode("cp1251", "replace") != b"?" or ch == "?"
+    want = {}
+    for item in listings:
+        values = [item[c] or "" for c in L.FIELD_NAMES]
+        n, lost = want.get(key := tuple("".join(ch if held(ch) else "?" for ch in v) or None for v in values), (0, 0))
+        want[key] = n + 1, lost + sum(not held(ch) for v in values for ch in v)
+    assert {tuple(r)[:10]: (r.listings, r.lost_characters) for r in got} == want
+    assert all(r.file_rows == r.listings for r in got)
+
+
+def test_prices_too_long_for_a_long_still_count(spark):
+    prices = ["5", "007", "9" * 25, "1" * 60, "-1", "٣", None]
+    offers = _table(spark, [("b", "n", None, None, str(i), None, None, None, None, p) for i, p in enumerate(prices)])
+    r = L.price_stats(L.priced_offers(offers), ["brand"]).first()
+    assert (r.offers, r.min_price, r.max_price, r.median_price) == (4, 5, None, 7) and math.isclose(r.mean_price, (1e37 + 1e25) / 4)
+    r = L.price_stats(L.priced_offers(offers.where("href < 2")), ["brand"]).first()
+    assert (r.offers, r.max_price, r.mean_price) == (2, 7, 6.0)
