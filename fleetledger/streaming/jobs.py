@@ -76,20 +76,19 @@ def streaming_ledger_upsert(spark: SparkSession, root: str, out: str | None = No
 
 # ---------------------------------------------------------------- running period totals
 
-_ROW = SCHEMAS["ledger_lines"]
-_VERSION_COLUMNS = VERSION_ORDER + [c for c in _ROW.fieldNames() if c not in VERSION_ORDER and c != "line_id"]
 DELTA_SCHEMA = StructType([
     StructField("fiscal_year", IntegerType()), StructField("fiscal_period", IntegerType()),
     StructField("account", LongType()), StructField("lines", LongType()),
     StructField("amount", DecimalType(38, 2)),
 ])
-LINE_STATE_SCHEMA = StructType([f for f in _ROW.fields if f.name != "line_id"])
+#: All that a line's state holds: what orders its postings, which is also all that the totals are made of.
+LINE_STATE_SCHEMA = StructType([SCHEMAS["ledger_lines"][c] for c in VERSION_ORDER])
 
 
 def _version_key(values: dict) -> tuple:
-    """Sort key of one posting: posted_at, amount, then the other columns, NULL lowest."""
+    """Sort key of one posting: posted_at, amount, then period and account, NULL lowest."""
     out = []
-    for c in _VERSION_COLUMNS:
+    for c in VERSION_ORDER:
         v = values.get(c)
         missing = v is None or (isinstance(v, float) and v != v) or v is pd.NaT
         out.append((0, 0) if missing else (1, v))
@@ -126,7 +125,7 @@ def totals_stream(ledger: DataFrame, store: StageStore, checkpoint: str):
     micro-batch adds its net changes to the previous totals and commits the
     result as the version of that batch; a replayed batch finds it committed.
     """
-    changes = (ledger.groupBy("line_id")
+    changes = (ledger.select("line_id", *VERSION_ORDER).groupBy("line_id")
                .applyInPandasWithState(_retract_and_add, DELTA_SCHEMA, LINE_STATE_SCHEMA, "append",
                                        GroupStateTimeout.NoTimeout))
 
