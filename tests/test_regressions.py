@@ -6,6 +6,7 @@ import glob
 
 from conftest import data_root
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
 from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.functions.microdata import extract_items
@@ -75,3 +76,19 @@ def test_receipts_against_write_offs(spark, duck):
     root = data_root("sf0.01")
     rows = reports.lessor_receipt_reconciliation(spark, root)
     assert_same_rows(rows.where("fiscal_year = 2022 and fiscal_period = 6"), duck(root), reports.LESSOR_RECEIPT_RECONCILIATION_SQL)
+
+
+def test_lines_without_a_gap_are_dealt_over_many_tasks(spark):
+    lines = spark.range(2000).selectExpr("id AS line_id", "7L AS wagon_no", "id % 100 = 0 AS gap")
+    master = spark.createDataFrame([(7, "tank"), (8, "flat")], "wagon_no bigint, type string").groupBy("wagon_no").agg(F.min("type").alias("type"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ledger.lookup_join(lines, master, "wagon_no", F.col("gap"))
+        rows = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count("type").alias("known")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r.known for r in rows) == 20 and sum(r.n for r in rows) == 2000
+    assert max(r.n for r in rows) < 1000
