@@ -46,10 +46,13 @@ def batch_log(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Land the ledger of ``root`` into the current-ledger table, one batch per
-    posting year, and return the table. A rerun changes nothing."""
+    posting year, and return the table. A rerun changes nothing.
+
+    The newest year comes first: it is the one still running, and every merge rewrites what came before it.
+    """
     t = current_ledger_table(spark, table or published_table(spark, root, "current_ledger"))
     ledger = TableSource(spark, root).ledger_lines
-    for y in sorted(r[0] for r in ledger.select(F.year("posted_at")).distinct().collect()):
+    for y in sorted((r[0] for r in ledger.select(F.year("posted_at")).distinct().collect()), reverse=True):
         merge_batch(t, ledger.where(F.year("posted_at") == y), f"posted-{y}")
     return t.read()
 

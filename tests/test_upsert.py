@@ -4,6 +4,7 @@ the order of the landed batches and however often each is merged."""
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from conftest import data_root
 from helpers import assert_same_rows, rows_of
 
 from fleetledger.plans import upsert
+from fleetledger.session import work_dir
+from fleetledger.sinks import KeyedTable
 from fleetledger.sources import TableSource
 
 
@@ -47,3 +50,15 @@ def test_batches_in_any_order_and_repeated_give_one_table(spark, tmp_path):
     log = upsert.batch_log(spark, in_order)
     assert log.count() == len(months)
     assert log.where("rows < lines OR first_posted_at > last_posted_at").count() == 0
+
+
+def test_a_merge_writes_nothing_but_the_table(spark, tmp_path):
+    """Old and new rows go to their folder at once, without copies in the work folder."""
+    rows = lambda *r: spark.createDataFrame(list(r), "k bigint, v int")
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", rows((0, 0)).schema, keys_per_folder=10)
+    written = lambda: sorted(str(p) for p in Path(work_dir(spark)).rglob("*.parquet"))
+    before = written()
+    table.merge_latest(rows((1, 1), (2, 5), (31, 1), (-1, 1)), ["v"])
+    table.merge_latest(rows((1, 3), (1, 2), (2, 4), (3, None), (45, 1)), ["v"])
+    assert written() == before
+    assert sorted(map(tuple, table.read().collect())) == [(-1, 1), (1, 3), (2, 5), (3, None), (31, 1), (45, 1)]
