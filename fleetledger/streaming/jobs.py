@@ -13,21 +13,20 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from fleetledger.config import DEFAULT, ReportConfig
+from fleetledger.operators.totals import money, zero
 from fleetledger.plans.ledger import CURRENT_LINES_CTE, VERSION_ORDER, backfill_wagon
 from fleetledger.plans.listings import extract_cars
 from fleetledger.plans.ownership import attach_owner, lease_history, owner_as_of, probes_of
 from fleetledger.plans.publish import published_table
 from fleetledger.plans.upsert import current_ledger_table, merge_batch
 from fleetledger.schemas import SCHEMAS
-from fleetledger.sinks import KeyedTable, StageStore
+from fleetledger.sinks import KeyedTable, StageStore, stored
 from fleetledger.sources import TableSource, stream_table
 
 UPSERT_COLUMNS = ["line_id", "fiscal_year", "fiscal_period", "doc_date", "posted_at", "wagon_no", "account",
@@ -76,77 +75,41 @@ def streaming_ledger_upsert(spark: SparkSession, root: str, out: str | None = No
 
 # ---------------------------------------------------------------- running period totals
 
-DELTA_SCHEMA = StructType([
+TOTALS_SCHEMA = StructType([
     StructField("fiscal_year", IntegerType()), StructField("fiscal_period", IntegerType()),
     StructField("account", LongType()), StructField("lines", LongType()),
     StructField("amount", DecimalType(38, 2)),
 ])
-#: All that a line's state holds: what orders its postings, which is also all that the totals are made of.
-LINE_STATE_SCHEMA = StructType([SCHEMAS["ledger_lines"][c] for c in VERSION_ORDER])
-
-
-def _version_key(values: dict) -> tuple:
-    """Sort key of one posting: posted_at, amount, then period and account, NULL lowest."""
-    out = []
-    for c in VERSION_ORDER:
-        v = values.get(c)
-        missing = v is None or (isinstance(v, float) and v != v) or v is pd.NaT
-        out.append((0, 0) if missing else (1, v))
-    return tuple(out)
-
-
-def _retract_and_add(key, frames, state: GroupState):
-    """Keep the current posting of one line; emit the change it makes to its
-    period and account totals: the old posting's contribution taken out and
-    the new one's put in."""
-    current = dict(zip(LINE_STATE_SCHEMA.fieldNames(), state.get)) if state.exists else None
-    best = current
-    for pdf in frames:
-        for row in pdf.to_dict("records"):
-            row = {k: (None if (v is pd.NaT or (isinstance(v, float) and v != v)) else v) for k, v in row.items()}
-            if best is None or _version_key(row) > _version_key(best):
-                best = row
-    if best is current:
-        return
-    deltas = []
-    if current is not None:
-        deltas.append((current["fiscal_year"], current["fiscal_period"], current["account"], -1,
-                       None if current["amount"] is None else -current["amount"]))
-    deltas.append((best["fiscal_year"], best["fiscal_period"], best["account"], 1, best["amount"]))
-    state.update(tuple(best.get(c) for c in LINE_STATE_SCHEMA.fieldNames()))
-    yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
-
-
-def totals_stream(ledger: DataFrame, store: StageStore, checkpoint: str):
+#: All that is kept of a line: what orders its postings, which is also all that the totals are made of.
+LINE_STATE_SCHEMA = StructType([SCHEMAS["ledger_lines"][c] for c in ["line_id", *VERSION_ORDER]])
+
+
+def totals_stream(ledger: DataFrame, lines: KeyedTable, store: StageStore, checkpoint: str):
     """A stream writer keeping per-(period, account) totals of current lines.
 
-    Per-line state lives in Spark's state store, keyed by line_id, so a
-    correction retracts exactly what the replaced posting added. Each
-    micro-batch adds its net changes to the previous totals and commits the
-    result as the version of that batch; a replayed batch finds it committed.
+    ``lines`` holds the current posting of every line, so a correction takes the place of what the
+    replaced posting added. Totals are kept per folder of ``lines``: a micro-batch sums only the folders
+    that hold its lines, takes over the other totals and commits both as its version. A replayed batch finds
+    its version committed, or merges the same postings again and gets the same sums.
     """
-    changes = (ledger.select("line_id", *VERSION_ORDER).groupBy("line_id")
-               .applyInPandasWithState(_retract_and_add, DELTA_SCHEMA, LINE_STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    keys = ["key_range", *TOTALS_KEYS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = f"v{batch_id:012d}"
         if store.committed(name) is not None:
             return
+        folders = lines.merge_latest(batch, VERSION_ORDER)
+        totals = lines.in_folders(folders).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), money(F.sum("amount")).alias("amount"))
         previous = latest_totals(store, below=name)
-        net = batch.groupBy(*TOTALS_KEYS).agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
-        base = previous if previous is not None else net.limit(0)
-        merged = (base.unionByName(net).groupBy(*TOTALS_KEYS)
-                  .agg(F.sum("lines").cast("long").alias("lines"),
-                       F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
-                  .where(F.col("lines") > 0))
-        store.write(name, merged)
+        if previous is not None:
+            totals = totals.unionByName(previous.where(~F.col("key_range").isin(folders)))
+        store.write(name, totals)
 
-    return changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint
+    return ledger.select(*LINE_STATE_SCHEMA.names).writeStream.foreachBatch(apply), checkpoint
 
 
 def latest_totals(store: StageStore, below: str | None = None) -> DataFrame | None:
-    """The totals of the last committed micro-batch (before ``below`` when given)."""
+    """The totals per folder of lines of the last committed micro-batch (before ``below`` when given)."""
     for name in reversed(store.names()):
         if (below is None or name < below) and store.committed(name) is not None:
             return store.read(name)
@@ -156,14 +119,15 @@ def latest_totals(store: StageStore, below: str | None = None) -> DataFrame | No
 def streaming_period_totals(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     out = out or published_table(spark, root, "streams/period_totals")
-    store = StageStore(spark, out, "totals")
-    writer, ck = totals_stream(stream_table(spark, root, "ledger_lines", max_files_per_trigger), store,
+    store = StageStore(spark, out, "line-totals")
+    lines = KeyedTable(spark, f"{out}/lines", "line_id", LINE_STATE_SCHEMA)
+    writer, ck = totals_stream(stream_table(spark, root, "ledger_lines", max_files_per_trigger), lines, store,
                                f"{out}/_checkpoint")
     run_available(writer, ck)
     done = latest_totals(store)
     if done is None:
-        return spark.createDataFrame([], DELTA_SCHEMA)
-    return done.select(*TOTALS_KEYS, "lines", "amount")
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return done.groupBy(*TOTALS_KEYS).agg(F.sum("lines").alias("lines"), money(zero(F.sum("amount"))).alias("amount"))
 
 
 # ---------------------------------------------------------------- late postings
@@ -240,7 +204,8 @@ def owner_enrichment_stream(ledger: DataFrame, enriched: KeyedTable, tables: Tab
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        enriched.merge_latest(enrich_postings(batch, tables, cfg), VERSION_ORDER)
+        # Stored first, as a merge reads its batch twice.
+        enriched.merge_latest(stored(enrich_postings(batch, tables, cfg), "enriched-postings"), VERSION_ORDER)
 
     return ledger.writeStream.foreachBatch(apply), checkpoint
 

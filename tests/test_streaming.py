@@ -3,6 +3,9 @@ checkpoint in between, end with the same tables as the batch definitions."""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -68,6 +71,22 @@ def test_period_totals_stream_retracts_corrections(spark, duck, tmp_path, landed
     assert_same_rows(got, duck(root), S.STREAMING_PERIOD_TOTALS_SQL)
 
 
+def test_period_totals_keep_the_current_posting_of_every_line(spark, tmp_path):
+    """Made-up postings: line 1 moves to another period, line 2 is repeated, line 3 comes late and changes nothing."""
+    names = S.LINE_STATE_SCHEMA.names
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    post = lambda line, day, amount, period: {"line_id": line, "posted_at": dt.datetime(2022, 7, day), "amount": decimal.Decimal(amount),
+                                              "fiscal_year": 2022, "fiscal_period": period, "account": 5}
+    steps = [[post(1, 1, 10, 5), post(2, 1, 20, 5), post(3, 9, 30, 5)], [post(1, 2, 7, 6), post(2, 1, 20, 5), post(3, 1, 99, 4)]]
+    for rows in steps:
+        typed = spark.createDataFrame([[r[c] for c in names] for r in rows], S.LINE_STATE_SCHEMA)
+        typed.coalesce(1).write.mode("append").parquet(f"{landing}/ledger_lines.parquet")
+        got = S.streaming_period_totals(spark, landing, out)
+    assert sorted((r.fiscal_period, r.lines, int(r.amount)) for r in got.collect()) == [(5, 2, 50), (6, 1, 7)]
+    held = spark.read.parquet(f"{out}/lines")
+    assert sorted((r.line_id, int(r.amount)) for r in held.collect()) == [(1, 7), (2, 20), (3, 30)]
+
+
 def test_late_postings_stream(spark, duck, tmp_path, landed_ledger):
     root, landing, rest = landed_ledger
     out = str(tmp_path / "out")
