@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import math
 
+import pyarrow as pa
 import pytest
 
 from conftest import data_root
@@ -252,3 +253,12 @@ def test_prices_too_long_for_a_long_still_count(spark):
     assert (r.offers, r.min_price, r.max_price, r.median_price) == (4, 5, None, 7) and math.isclose(r.mean_price, (1e37 + 1e25) / 4)
     r = L.price_stats(L.priced_offers(offers.where("href < 2")), ["brand"]).first()
     assert (r.offers, r.max_price, r.mean_price) == (2, 7, 6.0)
+
+
+def test_a_task_holds_the_items_of_a_few_pages():
+    html = '<span itemtype="http://schema.org/Car"><meta itemprop="brand" content="A"></span>' * 2
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(250)), "html": [html] * 249 + [None]})
+    props = tuple(p for _, p in L.CAR_FIELDS)
+    parts = list(L._parse_pages(L.CAR_TYPE, props)(iter([pages])))
+    assert [p.num_rows for p in parts] == [200, 200, 98]
+    assert parts[2].column("page_id").to_pylist()[:3] == [200, 200, 201] and parts[2].column("item_no").to_pylist()[:2] == [1, 2]
