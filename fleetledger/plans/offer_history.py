@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.versions import latest_per_key
-from fleetledger.plans.listings import FIELD_NAMES, extract_cars
+from fleetledger.plans.listings import FIELD_NAMES, stored_cars
 from fleetledger.session import new_run_dir
 from fleetledger.sinks import stored
 from fleetledger.sources import TableSource
@@ -27,7 +27,7 @@ VERSION = "href string, version int, valid_from timestamp, valid_to timestamp, "
 
 def offers_seen(pages: DataFrame, store: int) -> DataFrame:
     """What ``pages`` show of each offer. Of pages fetched at one time, those of the larger ``store`` number count."""
-    seen = extract_cars(pages, carry=("fetched_at",)).where("href is not null")
+    seen = stored_cars(pages, carry=("fetched_at",)).where("href is not null")
     return seen.select("href", "fetched_at", F.lit(store).alias("store"), "page_id", "item_no", *FIELDS)
 
 

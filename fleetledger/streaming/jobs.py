@@ -21,11 +21,12 @@ from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, S
 from fleetledger.config import DEFAULT, ReportConfig
 from fleetledger.operators.totals import money, zero
 from fleetledger.plans.ledger import CURRENT_LINES_CTE, VERSION_ORDER, backfill_wagon
-from fleetledger.plans.listings import extract_cars
+from fleetledger.plans.listings import PAGE_SETTINGS, extract_cars
 from fleetledger.plans.ownership import attach_owner, lease_history, owner_as_of, probes_of
 from fleetledger.plans.publish import published_table
 from fleetledger.plans.upsert import current_ledger_table, merge_batch
 from fleetledger.schemas import SCHEMAS
+from fleetledger.session import session_settings
 from fleetledger.sinks import KeyedTable, StageStore, stored
 from fleetledger.sources import TableSource, stream_table
 
@@ -174,7 +175,8 @@ def streaming_listing_ingest(spark: SparkSession, root: str, out: str | None = N
     out = out or published_table(spark, root, "streams/listings")
     listings = listings_stream(stream_table(spark, root, "listing_pages", max_files_per_trigger))
     listings = listings.select(*LISTING_STREAM_COLUMNS)
-    run_available(listings.writeStream.format("parquet").option("path", f"{out}/listings"), f"{out}/_checkpoint")
+    with session_settings(spark, PAGE_SETTINGS):
+        run_available(listings.writeStream.format("parquet").option("path", f"{out}/listings"), f"{out}/_checkpoint")
     return spark.read.schema(listings.schema).parquet(f"{out}/listings").select(*LISTING_STREAM_COLUMNS)
 
 

@@ -262,3 +262,23 @@ def test_a_task_holds_the_items_of_a_few_pages():
     parts = list(L._parse_pages(L.CAR_TYPE, props)(iter([pages])))
     assert [p.num_rows for p in parts] == [200, 200, 98]
     assert parts[2].column("page_id").to_pylist()[:3] == [200, 200, 201] and parts[2].column("item_no").to_pylist()[:2] == [1, 2]
+
+
+def test_pages_reach_the_parser_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    # Pages made up for the test. The parser is replaced by one that tells how many pages it was handed.
+    columns = L.LISTING_SCHEMA.fieldNames()
+
+    def count_pages(*_):
+        def parse(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([b.num_rows], pa.int64()), pa.array([1], pa.int32()),
+                                                  *[pa.array([None], pa.string()) for _ in columns[2:]]], names=columns)
+        return parse
+
+    monkeypatch.setattr(L, "_parse_pages", count_pages)
+    (spark.range(250).selectExpr("id as page_id", "'u' as url", "timestamp'2022-01-01' as fetched_at", "'' as html")
+     .coalesce(1).write.parquet(f"{tmp_path}/listing_pages.parquet"))
+    before = [spark.conf.get(k, None) for k in L.PAGE_SETTINGS]
+    handed = [r.page_id for r in L.car_listings(spark, str(tmp_path)).collect()]
+    assert sum(handed) == 250 and max(handed) <= L.PAGES_AT_ONCE
+    assert [spark.conf.get(k, None) for k in L.PAGE_SETTINGS] == before
