@@ -26,6 +26,7 @@ from fleetledger.session import work_dir
 
 STRIPE_BYTES = 64 << 20
 SLICE_CHARS = 2_500_000
+WORD_ENTRIES = 400_000
 #: File columns: ``part`` numbers the files' writers in id order, ``part_start`` counts the ids before a document there.
 FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
@@ -40,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, source: str, end_id: int) -> N
     shared = docs.sparkSession.sparkContext.broadcast(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = encoder(shared.value).ids, TaskContext.get().partitionId(), 0
+        encode, part, start = encoder(shared.value, WORD_ENTRIES).ids, TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for b in batches:
             sizes = pc.binary_length(b.column(1)).fill_null(0).to_pylist()

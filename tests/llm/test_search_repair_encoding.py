@@ -92,6 +92,35 @@ def test_ids_of_all_scripts_equal_those_of_the_library():
         assert got == [e.ids for e in lib.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_after_words_are_encoded_apart(monkeypatch, name):
+    import tokenizers
+
+    lib, whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), []
+    lib.no_truncation()
+    lib.no_padding()
+
+    class Watched:
+        """The library's tokenizer, noting the texts that it splits itself."""
+        from_str = classmethod(lambda cls, source: cls())
+        no_truncation = no_padding = lambda self: None
+        model = lib.model
+
+        def encode(self, text, **options):
+            return lib.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            whole.extend(texts)
+            return lib.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    monkeypatch.setattr(library_tokens, "_LOADED", {})
+    texts = [f"{w}{m} {w}{m}\n{w}{m}" for w in ("Wagen", "œuvre", "ÀÉ", "it", "Ωhm", "x1") for m in ("", ".", "!!", "%%%", ",%%%", "'", "'s", "_", "<|", "</w>")]
+    got = [np.frombuffer(x, dtype="<u4").tolist() for x in library_tokens.encoder(tokenizer_file(name)).ids(pa.array(texts))]
+    assert got == [e.ids for e in lib.encode_batch(texts, add_special_tokens=False)]
+    assert "Wagen" not in "".join(t for t in whole if t[-1:] in "!%")
+
+
 # ---------------------------------------------------------------- shared search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
