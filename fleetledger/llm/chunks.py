@@ -93,12 +93,19 @@ class ChunkCache:
 
 
 def slices(lengths: list[int], most: int):
-    """Ranges of consecutive rows that hold about ``most`` characters each, one row at least."""
+    """Ranges of consecutive rows that hold about ``most`` characters each, one row at least.
+
+    When the next range is asked for, memory that Arrow has freed goes back to the system. Workers live
+    on from task to task and would otherwise keep as much as their largest range ever took.
+    """
+    pool = pa.default_memory_pool()
     start = total = 0
     for i, n in enumerate(lengths):
         if total and total + n > most:
             yield start, i
+            pool.release_unused()
             start, total = i, 0
         total += n
     if start < len(lengths):
         yield start, len(lengths)
+        pool.release_unused()

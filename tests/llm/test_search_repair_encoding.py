@@ -19,6 +19,7 @@ import pytest
 from conftest import data_root
 
 from fleetledger.llm import latin_bpe, library_tokens, shared_search, turn_repair
+from fleetledger.llm.chunks import slices
 from fleetledger.llm.tables import read, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -254,3 +255,17 @@ def test_long_chat_and_none(spark):
     assert (got[1].cost, got[1].audit) == (0, "K" * 40_000)
     assert (got[2].cost, got[2].audit, got[2].truncated) == (3, "D", 1)
     assert turn_repair.repair_report(turn_repair.repair_plan(turns.limit(0))).count() == 0
+
+
+def test_memory_of_a_slice_is_given_back():
+    def resident() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    before, most = resident(), 0
+    for _ in slices([1, 1, 1], 1):
+        columns = [pa.array(np.arange(12_500)).cast(pa.int32()).cast(pa.int64()) for _ in range(1000)]
+        most = max(most, resident())
+        del columns
+    assert most - before > 80_000_000
+    assert resident() - before < (most - before) / 2
