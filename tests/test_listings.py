@@ -8,10 +8,12 @@ import math
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from fleetledger.functions.microdata import extract_items
 from fleetledger.plans import listings as L
+from fleetledger.session import session_settings
 
 PROPS = tuple(p for _, p in L.CAR_FIELDS)
 
@@ -282,3 +284,11 @@ def test_pages_reach_the_parser_a_few_at_a_time(spark, tmp_path, monkeypatch):
     handed = [r.page_id for r in L.car_listings(spark, str(tmp_path)).collect()]
     assert sum(handed) == 250 and max(handed) <= L.PAGES_AT_ONCE
     assert [spark.conf.get(k, None) for k in L.PAGE_SETTINGS] == before
+
+
+def test_a_task_groups_the_cars_of_one_small_file(spark, monkeypatch):
+    monkeypatch.setitem(L.PAGE_SETTINGS, "spark.sql.files.maxRecordsPerFile", "10")
+    cars = L.observations(spark, data_root("sf0.001"))
+    with session_settings(spark, L.CAR_SETTINGS):
+        held = [r["count"] for r in cars.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == cars.count() > 10 >= max(held)
