@@ -292,3 +292,11 @@ def test_a_task_groups_the_cars_of_one_small_file(spark, monkeypatch):
     with session_settings(spark, L.CAR_SETTINGS):
         held = [r["count"] for r in cars.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == cars.count() > 10 >= max(held)
+
+
+def test_each_part_of_the_checked_export_is_small(spark, monkeypatch, tmp_path):
+    monkeypatch.setitem(L.PAGE_SETTINGS, "spark.sql.files.maxRecordsPerFile", "10")
+    records = L.listing_export_round_trip(spark, data_root("sf0.001"), str(tmp_path / "out"))
+    parts = L.read_listing_csv(spark, str(tmp_path / "out")).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in parts) <= 10
+    assert sum(r["count"] for r in parts) == records.agg(F.sum("listings")).first()[0] + 1
